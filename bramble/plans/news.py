@@ -198,3 +198,79 @@ test_vec AS (
 )
 """
 TFIDF_TRANSFORM_NEW_DOCS_SQL = f"WITH {_TRAIN_TEST_CTES} SELECT doc_id, idx, tfidf FROM test_vec"
+
+
+# ---------------------------------------------------------------------------
+# Nearest neighbours of held-out documents.
+
+
+def _split_vectors(spark: SparkSession, tables_dir: str):
+    from bramble.operators.neighbors import sparse_vectors
+
+    train, test, model = training_model(spark, tables_dir)
+    q = sparse_vectors(
+        model.transform(test).withColumnRenamed("tfidf", "value"), "doc_id", test
+    ).withColumnRenamed("doc_id", "qid")
+    c = sparse_vectors(
+        model.transform(train).withColumnRenamed("tfidf", "value"), "doc_id", train
+    ).withColumnRenamed("doc_id", "cid")
+    return q, c
+
+
+def news_knn_neighbours(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` nearest training documents of every held-out document.
+
+    Every training document is scored, including those sharing no word with
+    the query; distances equal to 9 decimals are ordered by document id.
+    """
+    from bramble.operators.neighbors import knn
+
+    q, c = _split_vectors(spark, tables_dir)
+    nn = knn(q, c, k, layout="sparse", decimals=9)
+    return nn.select(
+        F.col("qid").alias("query_id"), F.col("rank").cast("int"), F.col("cid").alias("neighbour_id"), "distance"
+    )
+
+
+def news_knn_classify(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Topic of each held-out document by majority vote of its ``k`` neighbours."""
+    from bramble.operators.neighbors import vote
+
+    nn = news_knn_neighbours(spark, tables_dir, k).select(
+        F.col("query_id").alias("qid"), "rank", F.substring_index("neighbour_id", "/", 1).alias("label")
+    )
+    pred = vote(nn)
+    return pred.select(
+        F.col("qid").alias("doc_id"), F.substring_index("qid", "/", 1).alias("label"), "predicted"
+    )
+
+
+NEWS_KNN_NEIGHBOURS_SQL = f"""
+WITH {_TRAIN_TEST_CTES},
+qn AS (SELECT doc_id, sum(tfidf * tfidf) AS n2 FROM test_vec GROUP BY doc_id),
+cn AS (SELECT doc_id, sum(tfidf * tfidf) AS n2 FROM train_vec GROUP BY doc_id),
+dots AS (
+  SELECT q.doc_id AS qid, c.doc_id AS cid, sum(q.tfidf * c.tfidf) AS dot
+  FROM test_vec q JOIN train_vec c USING (idx) GROUP BY q.doc_id, c.doc_id
+),
+pairs AS (
+  SELECT q.doc_id AS qid, c.doc_id AS cid,
+         sqrt(greatest(coalesce(qn.n2, 0) + coalesce(cn.n2, 0) - 2 * coalesce(dots.dot, 0), 0)) AS distance
+  FROM (SELECT DISTINCT doc_id FROM test) q CROSS JOIN (SELECT DISTINCT doc_id FROM train) c
+  LEFT JOIN qn ON qn.doc_id = q.doc_id LEFT JOIN cn ON cn.doc_id = c.doc_id
+  LEFT JOIN dots ON dots.qid = q.doc_id AND dots.cid = c.doc_id
+)
+SELECT qid AS query_id, CAST(rk AS INTEGER) AS rank, cid AS neighbour_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY qid ORDER BY round(distance, 9), cid) AS rk FROM pairs
+) WHERE rk <= 10
+"""
+
+NEWS_KNN_CLASSIFY_SQL = f"""
+WITH nn AS ({NEWS_KNN_NEIGHBOURS_SQL}),
+v AS (
+  SELECT query_id, split_part(neighbour_id, '/', 1) AS label, count(*) AS votes, min(rank) AS best
+  FROM nn GROUP BY 1, 2
+)
+SELECT query_id AS doc_id, split_part(query_id, '/', 1) AS label, label AS predicted FROM v
+QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY votes DESC, best) = 1
+"""
