@@ -17,6 +17,7 @@ variant uses the cut-off idea of Bay and Schwabacher (KDD 2003).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -226,3 +227,94 @@ def vote(neighbours: DataFrame, label_col: str = "label") -> DataFrame:
     return votes.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
         "qid", F.col(label_col).alias("predicted")
     )
+
+
+def _norm2(v):
+    return F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x)
+
+
+def _hyperplanes(seed: int, size: int, planes: int) -> np.ndarray:
+    """Hyperplane coordinates for indices ``0..size-1``, the same in every task."""
+    return np.random.default_rng(seed).standard_normal((size, planes)).astype(np.float64)
+
+
+def _signatures(vectors: DataFrame, id_col: str, tables: int, bits: int, seed: int, size: int) -> DataFrame:
+    """``(id, table, bucket)``: random-hyperplane (SimHash) buckets per table.
+
+    Each task regenerates the hyperplanes from ``seed`` and projects its
+    batch of sparse vectors with NumPy; nothing is broadcast.
+    """
+    ship_package(vectors.sparkSession)
+    planes = tables * bits
+    weights = (1 << np.arange(bits)).astype(np.int64)
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        r = _hyperplanes(seed, size, planes)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            lens = np.fromiter((len(a) for a in pdf["idxs"]), dtype=np.int64, count=len(pdf))
+            ix = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["idxs"]] + [np.zeros(0, np.int64)])
+            x = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf["vals"]] + [np.zeros(0)])
+            doc_of = np.repeat(np.arange(len(pdf)), lens)
+            proj = np.zeros((len(pdf), planes))
+            np.add.at(proj, doc_of, x[:, None] * r[ix])
+            bitmat = (proj > 0).reshape(len(pdf), tables, bits).astype(np.int64)
+            buckets = bitmat @ weights
+            yield pd.DataFrame(
+                {
+                    id_col: np.repeat(pdf[id_col].to_numpy(), tables),
+                    "table": np.tile(np.arange(tables, dtype=np.int32), len(pdf)),
+                    "bucket": buckets.ravel(),
+                }
+            )
+
+    id_type = dict(vectors.dtypes)[id_col]
+    return vectors.select(id_col, "idxs", "vals").mapInPandas(sign, f"{id_col} {id_type}, table INT, bucket BIGINT")
+
+
+def approx_knn(
+    queries: DataFrame, candidates: DataFrame, k: int, tables: int = 8, bits: int = 10, seed: int = 11,
+    decimals: int | None = 9,
+) -> DataFrame:
+    """``(qid, rank, cid, distance)`` with candidates from locality-sensitive hashing.
+
+    A candidate shares a SimHash bucket with the query in at least one of
+    ``tables`` tables; candidate lists are not capped. Candidates are scored
+    by exact Euclidean distance. Queries with fewer than ``k`` candidates are
+    answered by the exact blocked search, so every query gets ``k``
+    neighbours when the corpus has them.
+    """
+    size = 1 + max(
+        queries.select(F.max(F.array_max("idxs"))).first()[0] or 0,
+        candidates.select(F.max(F.array_max("idxs"))).first()[0] or 0,
+    )
+    qs = _signatures(queries, "qid", tables, bits, seed, size)
+    cs = _signatures(candidates, "cid", tables, bits, seed, size)
+    pairs = qs.join(cs, ["table", "bucket"]).select("qid", "cid").distinct()
+    c_map = candidates.select("cid", F.map_from_arrays("idxs", "vals").alias("cm"), "vals")
+    q_vec = queries.select("qid", F.col("idxs").alias("qi"), F.col("vals").alias("qv"))
+    scored = (
+        pairs.join(q_vec, "qid").join(c_map, "cid")
+        .select(
+            "qid", "cid",
+            F.sqrt(F.greatest(
+                _norm2(F.col("qv")) + _norm2(F.col("vals"))
+                - 2 * F.aggregate(
+                    F.zip_with("qi", "qv", lambda i, v: v * F.coalesce(F.col("cm")[i], F.lit(0.0))),
+                    F.lit(0.0), lambda a, x: a + x,
+                ),
+                F.lit(0.0),
+            )).alias("distance"),
+        )
+    )
+    order_d = F.round("distance", decimals) if decimals is not None else F.col("distance")
+    w = Window.partitionBy("qid").orderBy(order_d, F.col("cid"))
+    ranked = cut_lineage(scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+    n_cands = candidates.count()
+    enough = ranked.groupBy("qid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min(k, n_cands))
+    short = queries.join(enough.select("qid"), "qid", "left_anti")
+    if short.isEmpty():
+        return ranked
+    exact = knn(short, candidates, k, layout="sparse", decimals=decimals)
+    return ranked.join(enough.select("qid"), "qid", "left_semi").unionByName(exact.select(*ranked.columns))

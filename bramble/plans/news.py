@@ -274,3 +274,18 @@ v AS (
 SELECT query_id AS doc_id, split_part(query_id, '/', 1) AS label, label AS predicted FROM v
 QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY votes DESC, best) = 1
 """
+
+
+def approx_news_knn_classify(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Topic prediction by vote of approximate neighbours (SimHash LSH).
+
+    For corpora where exact all-pairs scoring is too costly: candidates come
+    from hash buckets, are scored exactly, and vote as in the exact job.
+    """
+    from bramble.operators.neighbors import approx_knn, vote
+
+    q, c = _split_vectors(spark, tables_dir)
+    nn = approx_knn(q, c, k).select("qid", "rank", F.substring_index("cid", "/", 1).alias("label"))
+    return vote(nn).select(
+        F.col("qid").alias("doc_id"), F.substring_index("qid", "/", 1).alias("label"), "predicted"
+    )
