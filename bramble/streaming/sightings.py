@@ -38,24 +38,29 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 def stream_dedup(
     spark: SparkSession, source: str, bronze: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, max_delay: str = "1 day",
+    max_files_per_trigger: int | None = None, max_delay: str | None = "1 day",
 ) -> None:
     """Append each distinct sightings row once to the ``bronze`` Parquet table.
 
     A row is a re-delivery when a row with the same ``(sight_id, recorded)``
-    was already appended. Rows arrive in ``recorded`` order, so a watermark
-    on ``recorded`` bounds the de-duplication state: keys older than
-    ``max_delay`` behind the newest row are forgotten.
+    was already appended. When files land in ``recorded`` order a watermark
+    on ``recorded`` bounds the de-duplication state: keys more than
+    ``max_delay`` behind the newest row are forgotten (and rows that old are
+    treated as already seen). With ``max_delay=None`` every key is kept, for
+    sources that land out of order.
     """
     _use_rocksdb(spark)
     rows = parquet_stream(spark, source, SIGHTINGS_SCHEMA, max_files_per_trigger)
-    # Watermarks need a zoned timestamp; ``recorded`` is zone-less.
-    distinct = (
-        rows.withColumn("_event", F.col("recorded").cast("timestamp"))
-        .withWatermark("_event", max_delay)
-        .dropDuplicates(["sight_id", "_event"])
-        .drop("_event")
-    )
+    if max_delay is None:
+        distinct = rows.dropDuplicates(["sight_id", "recorded"])
+    else:
+        # Watermarks need a zoned timestamp; ``recorded`` is zone-less.
+        distinct = (
+            rows.withColumn("_event", F.col("recorded").cast("timestamp"))
+            .withWatermark("_event", max_delay)
+            .dropDuplicates(["sight_id", "_event"])
+            .drop("_event")
+        )
     q = (
         distinct.writeStream.format("parquet")
         .option("path", bronze)
