@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,24 +21,31 @@ from bramble.operators.topk import top_k, top_k_per_group
 def bag_of_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, word, n)``: occurrences of each word in each document.
 
-    Documents sharing an id are pooled. The partial aggregate runs map-side, so
-    a very common word or a very long document never reaches one task as raw
-    tokens.
+    Documents sharing an id are pooled. A document without any word keeps one
+    row with a NULL word and ``n = 0``, so the bag alone still lists every
+    document (it is the one pass over the corpus that counts ``N`` too). The
+    partial aggregate runs map-side, so a very common word or a very long
+    document never reaches one task as raw tokens.
     """
     return (
-        docs.select(F.col(id_col).alias("doc_id"), F.explode(tokenize(text_col)).alias("word"))
+        docs.select(F.col(id_col).alias("doc_id"), F.explode_outer(tokenize(text_col)).alias("word"))
         .groupBy("doc_id", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count("word").alias("n"))
     )
 
 
+def document_count(bag: DataFrame) -> int:
+    """Number of distinct documents in a bag (word-less documents included)."""
+    return bag.select(F.count_distinct("doc_id")).first()[0]
+
+
 def vocabulary(bag: DataFrame, size: int = 20000) -> DataFrame:
     """``(idx, word, freq)``: the ``size`` most frequent words, index 0 first.
 
     ``freq`` counts all occurrences; ties go to the word first in code-point
     order. The top-k runs per partition before one bounded merge.
     """
-    freq = bag.groupBy("word").agg(F.sum("n").alias("freq"))
+    freq = bag.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("freq"))
     top = top_k(freq, [F.desc("freq"), F.asc("word")], size, rank_col="rank")
     return top.select((F.col("rank") - 1).cast("int").alias("idx"), "word", F.col("freq").cast("long"))
 
@@ -124,18 +132,22 @@ class TfidfModel:
 
     vocab: DataFrame  # (idx, word, freq)
     idf: DataFrame  # (idx, word, idf)
+    train_bag: DataFrame | None = None  # bag of the fitting documents, persisted
 
     @classmethod
     def fit(cls, docs: DataFrame, size: int = 20000) -> "TfidfModel":
-        bag = bag_of_words(docs)
-        vocab = vocabulary(bag, size)
+        bag = bag_of_words(docs).persist(StorageLevel.MEMORY_AND_DISK)
+        vocab = vocabulary(bag, size).persist(StorageLevel.MEMORY_AND_DISK)
         counts = term_counts(bag, vocab)
-        n_docs = docs.select(F.count_distinct("doc_id")).scalar()
-        idf = inverse_document_frequency(document_frequency(counts, vocab), n_docs)
-        return cls(vocab, idf)
+        idf = inverse_document_frequency(document_frequency(counts, vocab), document_count(bag))
+        return cls(vocab, idf.persist(StorageLevel.MEMORY_AND_DISK), bag)
 
     def counts(self, docs: DataFrame) -> DataFrame:
         return term_counts(bag_of_words(docs), self.vocab)
 
     def transform(self, docs: DataFrame) -> DataFrame:
         return tfidf(term_frequency(self.counts(docs)), self.idf)
+
+    def training_features(self) -> DataFrame:
+        """TF-IDF of the fitting documents, from the bag kept by ``fit``."""
+        return tfidf(term_frequency(term_counts(self.train_bag, self.vocab)), self.idf)

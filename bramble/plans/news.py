@@ -12,6 +12,7 @@ registered under their own names; the tests compare the two.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +40,15 @@ class NewsFeatures:
 
     def __init__(self, spark: SparkSession, tables_dir: str, size: int = VOCAB_SIZE):
         self.docs = news_docs(spark, tables_dir)
-        self.bag = tx.bag_of_words(self.docs)
-        self.vocab = tx.vocabulary(self.bag, size)
+        # One pass over the corpus; every report below reads this bag.
+        self.bag = tx.bag_of_words(self.docs).persist(StorageLevel.MEMORY_AND_DISK)
+        self.vocab = tx.vocabulary(self.bag, size).persist(StorageLevel.MEMORY_AND_DISK)
         self.counts = tx.term_counts(self.bag, self.vocab)
 
     def idf(self) -> DataFrame:
-        n_docs = self.docs.select(F.count_distinct("doc_id")).scalar()
-        return tx.inverse_document_frequency(tx.document_frequency(self.counts, self.vocab), n_docs)
+        return tx.inverse_document_frequency(
+            tx.document_frequency(self.counts, self.vocab), tx.document_count(self.bag)
+        )
 
     def tfidf(self) -> DataFrame:
         return tx.tfidf(tx.term_frequency(self.counts), self.idf())

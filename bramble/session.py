@@ -95,3 +95,11 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
     sc._bramble_shipped = True
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A stable folder under the shared checkpoint folder (e.g. for saved models)."""
+    root = _checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    return "/".join([root, "bramble", *parts])
