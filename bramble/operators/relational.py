@@ -75,13 +75,16 @@ def decode(message: DataFrame, cipher: DataFrame, msg: str = "doc_id") -> DataFr
 
     ``message(msg, seq, value)``, ``cipher(msg, letter, value)``: every message
     has its own cipher. Letters are kept exactly (spaces and commas included).
+    Each side is gathered into one row per message (the codes in ``seq``
+    order, the cipher as a map), so the join is one row per message rather
+    than one per character.
     """
-    joined = message.join(cipher, [msg, "value"])
-    return joined.groupBy(msg).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("seq", "letter"))), lambda x: x["letter"]),
-            "",
-        ).alias("decoded")
+    codes = message.groupBy(msg).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("seq", "value"))), lambda x: x["value"]).alias("_codes")
+    )
+    keys = cipher.groupBy(msg).agg(F.map_from_entries(F.collect_list(F.struct("value", "letter"))).alias("_key"))
+    return codes.join(keys, msg).select(
+        msg, F.array_join(F.transform("_codes", lambda v: F.col("_key")[v]), "").alias("decoded")
     )
 
 

@@ -1,43 +1,140 @@
 """Nearest-reference classification of DNA reads.
 
 Samples are compared with a panel of labelled reference reads by Hamming
-distance. Only equal-length reads of A/C/G/T are comparable, so the
-classifier joins samples and references on read length and never builds the
-incomparable pairs; how many references of each class are incomparable to a
-sample follows from the class sizes.
+distance. A panel within the broadcast bound is shipped to every task as
+NumPy arrays and each batch of samples is scored against it at once. A larger
+panel is joined to the samples on read length (only equal-length reads of
+A/C/G/T are comparable), so incomparable pairs are never built; how many
+references of each class are incomparable to a sample follows from the class
+sizes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bramble.functions.sequence import hamming, is_acgt
+from bramble.session import ship_package
 
 # A reference panel above this many reads is joined by shuffle instead of
 # being broadcast to every task.
 MAX_BROADCAST_PANEL = 200_000
 
 
-def _panel_side(refs: DataFrame) -> DataFrame:
+_ACGT = np.zeros(256, dtype=bool)
+_ACGT[[ord(c) for c in "ACGT"]] = True
+
+
+class Panel:
+    """A reference panel as NumPy arrays, small enough to ship to every task."""
+
+    def __init__(self, rows: list):
+        self.ids = [r["seq_id"] for r in rows]
+        self.classes = [r["ref_class"] for r in rows]
+        self.seqs = [r["seq"] or "" for r in rows]
+        self.lengths = np.array([len(x) for x in self.seqs])
+        self.valid = np.array([_is_acgt(x) for x in self.seqs], dtype=bool)
+
+    def verdicts(self, seqs: list[str], first: str, second: str) -> list[str]:
+        """Nearest-class verdict of each sequence (rules of :func:`classify_reads`)."""
+        d = self.distances(seqs)
+        cls = np.array(self.classes, dtype=object)
+        out = []
+        for row in d:
+            stats = []
+            for c in (first, second):
+                mine = row[cls == c]
+                finite = mine[mine >= 0]
+                if len(finite):
+                    m = int(finite.min())
+                    stats.append((m, int((finite == m).sum())))
+                else:
+                    stats.append((None, int(len(mine))))
+            (ma, ca), (mb, cb) = stats
+            if ma is not None and (mb is None or ma < mb):
+                out.append(first)
+            elif mb is not None and (ma is None or mb < ma):
+                out.append(second)
+            elif ca != cb:
+                out.append(first if ca > cb else second)
+            else:
+                out.append("Not Sure")
+        return out
+
+    def distances(self, seqs: list[str]) -> np.ndarray:
+        """Hamming distances (samples x panel); -1 marks an incomparable pair."""
+        out = np.full((len(seqs), len(self.seqs)), -1, dtype=np.int64)
+        ok = np.array([_is_acgt(x) for x in seqs], dtype=bool)
+        lens = np.array([len(x) for x in seqs])
+        for length in np.unique(lens[ok]):
+            rows = np.nonzero(ok & (lens == length))[0]
+            cols = np.nonzero(self.valid & (self.lengths == length))[0]
+            if len(cols) == 0:
+                continue
+            a = np.frombuffer("".join(seqs[i] for i in rows).encode("ascii"), dtype=np.uint8).reshape(len(rows), length)
+            b = np.frombuffer("".join(self.seqs[j] for j in cols).encode("ascii"), dtype=np.uint8).reshape(len(cols), length)
+            for start in range(0, len(rows), 256):
+                chunk = a[start : start + 256]
+                d = (chunk[:, None, :] != b[None, :, :]).sum(axis=2)
+                out[np.ix_(rows[start : start + 256], cols)] = d
+        return out
+
+
+def _is_acgt(s: str | None) -> bool:
+    if s is None:
+        return False
+    try:
+        codes = np.frombuffer(s.encode("ascii"), dtype=np.uint8)
+    except UnicodeEncodeError:
+        return False
+    return bool(_ACGT[codes].all())
+
+
+def _small_panel(refs: DataFrame) -> Panel | None:
+    """The panel as arrays when it is within the broadcast bound, else None."""
     n = refs.count()
-    return F.broadcast(refs) if n <= MAX_BROADCAST_PANEL else refs
+    if n > MAX_BROADCAST_PANEL:
+        return None
+    return Panel(refs.select("seq_id", "ref_class", "seq").collect())
 
 
 def all_pair_distances(samples: DataFrame, refs: DataFrame) -> DataFrame:
     """``(sample_id, ref_id, ref_class, distance)`` for every sample and reference.
 
-    Every pair is part of the result, so this is a product of the samples
-    with the reference panel; the panel's size is checked before it is
-    broadcast.
+    Every pair is part of the result, so each sample is scored against the
+    whole reference panel; the panel's size is checked before it is
+    broadcast, and batches of samples are compared with NumPy.
     """
-    n = refs.count()
-    if n > MAX_BROADCAST_PANEL:
-        raise ValueError(f"reference panel of {n} reads is too large for an all-pairs listing")
-    s = samples.select(F.col("seq_id").alias("sample_id"), F.col("seq").alias("s_seq"))
-    r = refs.select(F.col("seq_id").alias("ref_id"), "ref_class", F.col("seq").alias("r_seq"))
-    return s.crossJoin(F.broadcast(r)).select(
-        "sample_id", "ref_id", "ref_class", hamming(F.col("s_seq"), F.col("r_seq")).alias("distance")
+    panel = _small_panel(refs)
+    if panel is None:
+        raise ValueError("reference panel is too large for an all-pairs listing")
+    ship_package(samples.sparkSession)
+    bp = samples.sparkSession.sparkContext.broadcast(panel)
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        p = bp.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            flat = p.distances(list(pdf["seq"])).ravel()
+            dist = pd.array(flat, dtype="Int32")
+            dist[flat < 0] = pd.NA
+            yield pd.DataFrame(
+                {
+                    "sample_id": np.repeat(pdf["seq_id"].to_numpy(), len(p.ids)),
+                    "ref_id": np.tile(np.array(p.ids, dtype=object), len(pdf)),
+                    "ref_class": np.tile(np.array(p.classes, dtype=object), len(pdf)),
+                    "distance": dist,
+                }
+            )
+
+    return samples.select("seq_id", "seq").mapInPandas(
+        pairs, "sample_id STRING, ref_id STRING, ref_class STRING, distance INT"
     )
 
 
@@ -50,6 +147,23 @@ def classify_reads(samples: DataFrame, refs: DataFrame, classes: tuple[str, str]
     incomparable references); otherwise ``Not Sure``.
     """
     first, second = classes
+    panel = _small_panel(refs)
+    if panel is not None:
+        ship_package(samples.sparkSession)
+        bp = samples.sparkSession.sparkContext.broadcast(panel)
+
+        def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            p = bp.value
+            for pdf in batches:
+                if not pdf.empty:
+                    yield pd.DataFrame({"sample_id": pdf["seq_id"], "verdict": p.verdicts(list(pdf["seq"]), first, second)})
+
+        return samples.select("seq_id", "seq").mapInPandas(judge, "sample_id STRING, verdict STRING")
+    return _classify_by_join(samples, refs, first, second)
+
+
+def _classify_by_join(samples: DataFrame, refs: DataFrame, first: str, second: str) -> DataFrame:
+    """Shuffle-join path for reference panels too large to broadcast."""
     totals = refs.groupBy("ref_class").agg(F.count(F.lit(1)).alias("n_class"))
     s = samples.select(F.col("seq_id").alias("sample_id"), F.col("seq").alias("s_seq"))
     valid_s = s.where(is_acgt(F.col("s_seq"))).withColumn("len", F.length("s_seq"))
@@ -57,7 +171,7 @@ def classify_reads(samples: DataFrame, refs: DataFrame, classes: tuple[str, str]
         "ref_class", F.col("seq").alias("r_seq"), F.length("seq").alias("len")
     )
     per_distance = (
-        valid_s.join(_panel_side(valid_r), "len")
+        valid_s.join(valid_r, "len")
         .select("sample_id", "ref_class", hamming(F.col("s_seq"), F.col("r_seq")).alias("d"))
         .groupBy("sample_id", "ref_class", "d")
         .agg(F.count(F.lit(1)).alias("c"))

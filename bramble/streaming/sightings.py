@@ -84,32 +84,51 @@ def is_late(max_days: int = 7):
     return F.col("recorded") > F.col("sighted").cast("timestamp_ntz") + F.make_dt_interval(F.lit(max_days))
 
 
-def _latest_version_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep the latest (recorded, name, sighted) of one sight_id; emit count moves."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.loc[pdf["recorded"].idxmax()]
-        if best is None or top["recorded"] > best[0]:
-            best = (top["recorded"], top["name"], top["sighted"])
-    if best is None:
+def _bucket_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a bucket's new rows into its latest versions; emit count moves.
+
+    State holds, for every sight_id of the bucket, the latest ``rec``
+    (microseconds), ``name`` and ``day``. A row replaces the stored version
+    only with a strictly greater ``rec``; then the old (day, name) loses one
+    and the new one gains one.
+    """
+    frames = [pdf for pdf in batches if not pdf.empty]
+    if not frames:
         return
-    old = state.get if state.exists else None
-    if old is not None and not (best[0] > old[0]):
+    new = pd.concat(frames, ignore_index=True)
+    new = new.sort_values(["sight_id", "rec"]).drop_duplicates("sight_id", keep="last")
+    if state.exists:
+        ids, rec, names, days = state.get
+        old = pd.DataFrame({"sight_id": ids, "rec": rec, "name": names, "day": days})
+    else:
+        old = pd.DataFrame({"sight_id": pd.Series([], dtype="int64"), "rec": pd.Series([], dtype="int64"),
+                            "name": pd.Series([], dtype="object"), "day": pd.Series([], dtype="int64")})
+    both = new.merge(old, on="sight_id", how="left", suffixes=("", "_old"))
+    wins = both[both["rec_old"].isna() | (both["rec"] > both["rec_old"])]
+    if wins.empty:
         return
-    rows = []
-    if old is not None:
-        rows.append((old[2], old[1], -1))
-    rows.append((best[2], best[1], 1))
-    state.update((best[0], best[1], best[2]))
-    yield pd.DataFrame(rows, columns=["sighted", "name", "delta"])
+    moved_out = wins[wins["rec_old"].notna()]
+    deltas = pd.concat(
+        [
+            pd.DataFrame({"day": moved_out["day_old"].astype("int64"), "name": moved_out["name_old"], "delta": -1}),
+            pd.DataFrame({"day": wins["day"].astype("int64"), "name": wins["name"], "delta": 1}),
+        ],
+        ignore_index=True,
+    )
+    kept = old[~old["sight_id"].isin(wins["sight_id"])]
+    merged = pd.concat([kept, wins[["sight_id", "rec", "name", "day"]]], ignore_index=True)
+    state.update((
+        merged["sight_id"].astype("int64").tolist(),
+        merged["rec"].astype("int64").tolist(),
+        merged["name"].tolist(),
+        merged["day"].astype("int64").tolist(),
+    ))
+    yield deltas.groupby(["day", "name"], as_index=False)["delta"].sum()
 
 
 def stream_daily_counts(
-    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None, max_late_days: int = 7
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
+    max_late_days: int = 7, state_buckets: int = 1024,
 ) -> None:
     """Count sightings per (day, flower) as they land; late rows go aside.
 
@@ -117,6 +136,10 @@ def stream_daily_counts(
     ``out/late``. For the others the latest version of each ``sight_id`` is
     kept in streaming state (``applyInPandasWithState``), which emits a
     ``-1`` for the group a sighting leaves and ``+1`` for the one it joins.
+    State is keyed by a hash bucket of ``sight_id`` (``state_buckets`` of
+    them), so each micro-batch makes one vectorised call per touched bucket
+    rather than one per sighting; raise the bucket count with the number of
+    sightings to keep every bucket's state small.
     Each micro-batch folds its moves into a new snapshot of ``out/counts``
     keyed by the batch id, so a re-run batch rewrites the same snapshot.
     """
@@ -133,15 +156,22 @@ def stream_daily_counts(
 
     deltas = (
         rows.where(~late)
-        .select("sight_id", "recorded", "name", "sighted")
-        .groupBy("sight_id")
+        .select(
+            "sight_id",
+            F.unix_micros(F.col("recorded").cast("timestamp")).alias("rec"),
+            "name",
+            F.unix_date("sighted").cast("long").alias("day"),
+            F.pmod(F.xxhash64("sight_id"), F.lit(state_buckets)).alias("bucket"),
+        )
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _latest_version_deltas,
-            "sighted DATE, name STRING, delta BIGINT",
-            "recorded TIMESTAMP_NTZ, name STRING, sighted DATE",
+            _bucket_deltas,
+            "day BIGINT, name STRING, delta BIGINT",
+            "ids ARRAY<BIGINT>, rec ARRAY<BIGINT>, names ARRAY<STRING>, days ARRAY<BIGINT>",
             "append",
             GroupStateTimeout.NoTimeout,
         )
+        .select(F.date_from_unix_date(F.col("day").cast("int")).alias("sighted"), "name", "delta")
     )
     counts_table = f"{out}/counts"
 

@@ -290,3 +290,21 @@ def test_logistic_loss_is_finite_for_large_margins(spark):
     loss, grad = loss_and_gradient(docs, np.array([1.0]), Standardiser(np.zeros(1), np.ones(1)), 2)
     assert math.isfinite(loss) and loss == pytest.approx(1000.0)
     assert np.all(np.isfinite(grad))
+
+
+def test_classify_reads_join_path_agrees_with_panel_path(spark):
+    from bramble.operators.sequence import _classify_by_join
+
+    refs = spark.createDataFrame(
+        [("c1", "Clean", "AAAA"), ("b1", "Bacteria", "AAAT"), ("b2", "Bacteria", "AATT"), ("c2", "Clean", "AAAT"),
+         ("c3", "Clean", "AAA")],
+        "seq_id STRING, ref_class STRING, seq STRING",
+    )
+    samples = spark.createDataFrame(
+        [("s1", "AAAA"), ("s2", "AAAT"), ("s3", "NNNN"), ("s4", "TTTT"), ("s5", "AAC"), ("s6", "")],
+        "seq_id STRING, seq STRING",
+    )
+    panel = dict(rows(classify_reads(samples, refs), "sample_id", "verdict"))
+    joined = dict(rows(_classify_by_join(samples, refs, "Clean", "Bacteria"), "sample_id", "verdict"))
+    assert panel == joined
+    assert panel["s5"] == "Clean" and panel["s6"] == "Clean"
