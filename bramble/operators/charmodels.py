@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from bramble.operators.ordering import with_positions
 from bramble.session import ship_package
 
 ALPHABET = 256
+# First-layer weight changes travel in blocks of this many rows.
+BLOCK_ROWS = 512
 # A weights table above this many numbers is not broadcast for scoring.
 MAX_WEIGHTS = 50_000_000
 
@@ -68,7 +71,10 @@ def encode_lines(docs: DataFrame, max_len: int = 400) -> tuple[DataFrame, int]:
 
     ``class`` is the label's position among the sorted distinct labels.
     """
-    raw = docs.select("doc_id", "label", char_codes(F.col("text"), max_len).alias("_c"))
+    # Used twice (the global maximum, then the padding): keep the short arrays.
+    raw = docs.select("doc_id", "label", char_codes(F.col("text"), max_len).alias("_c")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     longest = raw.agg(F.coalesce(F.max(F.size("_c")), F.lit(0))).first()[0]
     labels = docs.select("label").distinct()
     classes = labels.select("label", (F.dense_rank().over(Window.orderBy("label")) - 1).alias("class"))
@@ -180,10 +186,10 @@ def fit_feedforward(
     n_parts = data.rdd.getNumPartitions()
 
     @pandas_udf("binary")
-    def add_rows(chunks: pd.Series) -> bytes:
+    def add_blocks(chunks: pd.Series) -> bytes:
         total = None
         for c in chunks:
-            v = np.frombuffer(c, dtype=np.float64)
+            v = np.frombuffer(c, dtype=np.float32)
             total = v.copy() if total is None else total + v
         return total.tobytes()
 
@@ -199,31 +205,37 @@ def fit_feedforward(
             m = FeedForward(base.w1.copy(), base.b1.copy(), base.w2.copy(), base.b2.copy())
             idx = _index_matrix(pdf["indices"], m.w1.shape[0] - 1)
             _sgd_epoch(m, idx, pdf["y"].to_numpy(), lr, batch, np.random.default_rng(seed + epoch))
-            touched = np.unique(idx)
-            touched = touched[touched < m.w1.shape[0] - 1]
-            d1 = (m.w1[touched] - base.w1[touched]).astype(np.float64)
-            rows = [int(r) for r in touched] + [-1, -2, -3]
-            blobs = [d.tobytes() for d in d1] + [
-                (m.b1 - base.b1).tobytes(), (m.w2 - base.w2).ravel().tobytes(), (m.b2 - base.b2).tobytes(),
-            ]
-            yield pd.DataFrame({"row": rows, "delta": blobs})
+            touched = np.unique(idx // BLOCK_ROWS)
+            pad_block = (m.w1.shape[0] - 1) // BLOCK_ROWS
+            rows, blobs = [], []
+            for b in touched:
+                lo, hi = int(b) * BLOCK_ROWS, min((int(b) + 1) * BLOCK_ROWS, m.w1.shape[0] - 1)
+                if lo >= hi and b == pad_block:
+                    continue
+                rows.append(int(b))
+                blobs.append((m.w1[lo:hi] - base.w1[lo:hi]).astype(np.float32).tobytes())
+            for tag, after, before in ((-1, m.b1, base.b1), (-2, m.w2, base.w2), (-3, m.b2, base.b2)):
+                rows.append(tag)
+                blobs.append((after - before).astype(np.float32).ravel().tobytes())
+            yield pd.DataFrame({"block": rows, "delta": blobs})
 
         sums = (
-            data.mapInPandas(local_epoch, "row INT, delta BINARY")
-            .groupBy("row")
-            .agg(add_rows("delta").alias("delta"))
+            data.mapInPandas(local_epoch, "block INT, delta BINARY")
+            .groupBy("block")
+            .agg(add_blocks("delta").alias("delta"))
             .toLocalIterator()
         )
-        for r in sums:  # at most one row per first-layer input: model-sized
-            v = np.frombuffer(r["delta"], dtype=np.float64) / n_parts
-            if r["row"] == -1:
+        for r in sums:  # one row per block of the model: model-sized
+            v = np.frombuffer(r["delta"], dtype=np.float32).astype(np.float64) / n_parts
+            if r["block"] == -1:
                 model.b1 += v
-            elif r["row"] == -2:
+            elif r["block"] == -2:
                 model.w2 += v.reshape(model.w2.shape)
-            elif r["row"] == -3:
+            elif r["block"] == -3:
                 model.b2 += v
             else:
-                model.w1[r["row"]] += v.astype(np.float32)
+                lo = r["block"] * BLOCK_ROWS
+                model.w1[lo : lo + len(v) // hidden] += v.reshape(-1, hidden).astype(np.float32)
         bm.unpersist()
     data.unpersist()
     return model
