@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from bramble.functions.sequence import hamming, is_acgt
 from bramble.session import ship_package
 
-# A reference panel above this many reads is joined by shuffle instead of
-# being broadcast to every task.
+# A reference panel above this many reads or bases is joined by shuffle
+# instead of being broadcast to every task.
 MAX_BROADCAST_PANEL = 200_000
+MAX_BROADCAST_BASES = 50_000_000
 
 
 _ACGT = np.zeros(256, dtype=bool)
@@ -97,8 +98,8 @@ def _is_acgt(s: str | None) -> bool:
 
 def _small_panel(refs: DataFrame) -> Panel | None:
     """The panel as arrays when it is within the broadcast bound, else None."""
-    n = refs.count()
-    if n > MAX_BROADCAST_PANEL:
+    n, bases = refs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("seq")), F.lit(0))).first()
+    if n > MAX_BROADCAST_PANEL or bases > MAX_BROADCAST_BASES:
         return None
     return Panel(refs.select("seq_id", "ref_class", "seq").collect())
 

@@ -118,3 +118,51 @@ def parse_fasta(lines: DataFrame) -> DataFrame:
             "seq",
         )
     )
+
+
+def parse_url_docs(lines: DataFrame) -> DataFrame:
+    """``<doc id="ID" url="URL">text`` lines into ``(doc_id, url, text)``.
+
+    Identical lines count once; lines without both attributes and the closing
+    ``">`` are dropped. ``text`` runs to the end of the line, or to the first
+    ``</doc>`` when the line has one.
+    """
+    pattern = r'^.*?<doc id="([^"]*)" url="([^"]*)">(.*?)(</doc>.*)?$'
+    return (
+        lines.select("line").distinct()
+        .where(F.col("line").rlike("(?s)" + pattern))
+        .select(
+            F.regexp_extract("line", "(?s)" + pattern, 1).alias("doc_id"),
+            F.regexp_extract("line", "(?s)" + pattern, 2).alias("url"),
+            F.regexp_extract("line", "(?s)" + pattern, 3).alias("text"),
+        )
+    )
+
+
+def read_labeled_lines(spark: SparkSession, files: dict[str, object]) -> DataFrame:
+    """Lines of several text files, each file standing for one label.
+
+    ``files`` maps a path (file, folder or glob) to its label; the result is
+    ``(label, line)`` over all of them.
+    """
+    parts = [read_lines(spark, path).select(F.lit(label).alias("label"), "line") for path, label in files.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "|") -> DataFrame:
+    """A delimited lookup file with white space kept exactly.
+
+    Leading and trailing spaces are data (a space can be a cipher symbol), so
+    neither is trimmed and no quoting is applied.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("sep", sep)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("quote", "\u0000")
+        .csv(path)
+    )

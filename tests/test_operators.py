@@ -308,3 +308,61 @@ def test_classify_reads_join_path_agrees_with_panel_path(spark):
     joined = dict(rows(_classify_by_join(samples, refs, "Clean", "Bacteria"), "sample_id", "verdict"))
     assert panel == joined
     assert panel["s5"] == "Clean" and panel["s6"] == "Clean"
+
+
+def test_not_in_follows_sql_null_rules(spark):
+    from bramble.operators.setops import not_in
+
+    left = spark.createDataFrame([(1,), (2,), (None,)], "v INT")
+    right = spark.createDataFrame([(2,)], "v INT")
+    assert rows(not_in(left, right, "v"), "v") == [(1,)]
+    with_null = spark.createDataFrame([(2,), (None,)], "v INT")
+    assert not_in(left, with_null, "v").count() == 0
+
+
+def test_remove_matching_keeps_unmatched_duplicates(spark):
+    from bramble.operators.setops import remove_matching
+
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "b"), (3, None)], "k INT, v STRING")
+    right = spark.createDataFrame([(2, "b"), (3, None)], "k INT, v STRING")
+    assert rows(remove_matching(left, right), "k", "v") == [(1, "a"), (1, "a")]
+
+
+def test_update_from_replaces_matching_rows_only(spark):
+    from bramble.operators.setops import update_from
+
+    target = spark.createDataFrame([(1, 0.5, "x"), (2, 0.5, "y")], "id INT, rank DOUBLE, tag STRING")
+    source = spark.createDataFrame([(2, 0.9)], "id INT, rank DOUBLE")
+    assert rows(update_from(target, source, "id", ["rank"]), "id", "rank", "tag") == [(1, 0.5, "x"), (2, 0.9, "y")]
+
+
+def test_shuffle_rows_is_reproducible(spark):
+    from bramble.operators.setops import shuffle_rows
+
+    df = spark.range(50)
+    a = [r.id for r in shuffle_rows(df, 7).collect()]
+    assert a == [r.id for r in shuffle_rows(df.repartition(5), 7).collect()]
+    assert sorted(a) == list(range(50)) and a != list(range(50))
+
+
+def test_read_delimited_keeps_spaces(spark, tmp_path):
+    from bramble.sources.lines import read_delimited
+
+    # made-up cipher lookup: a space and a comma are symbols
+    path = tmp_path / "cipher.txt"
+    path.write_text("a|1\n |2\n,|3\n")
+    got = rows(read_delimited(spark, str(path), "letter STRING, value INT"), "value", "letter")
+    assert got == [(1, "a"), (2, " "), (3, ",")]
+
+
+def test_url_docs_and_labelled_lines(spark, tmp_path):
+    from bramble.sources.lines import parse_url_docs, read_labeled_lines
+
+    lines = spark.createDataFrame(
+        [('<doc id="7" url="http://example.org/x">Some text</doc>',), ('<doc id="8">no url',), ("plain",)], "line STRING"
+    )
+    assert rows(parse_url_docs(lines), "doc_id", "url", "text") == [("7", "http://example.org/x", "Some text")]
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    (tmp_path / "b.txt").write_text("three\n")
+    got = rows(read_labeled_lines(spark, {str(tmp_path / "a.txt"): 0, str(tmp_path / "b.txt"): 1}), "label", "line")
+    assert got == [(0, "one"), (0, "two"), (1, "three")]
