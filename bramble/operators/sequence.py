@@ -153,13 +153,13 @@ def classify_reads(samples: DataFrame, refs: DataFrame, classes: tuple[str, str]
         ship_package(samples.sparkSession)
         bp = samples.sparkSession.sparkContext.broadcast(panel)
 
-        def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             p = bp.value
             for pdf in batches:
                 if not pdf.empty:
                     yield pd.DataFrame({"sample_id": pdf["seq_id"], "verdict": p.verdicts(list(pdf["seq"]), first, second)})
 
-        return samples.select("seq_id", "seq").mapInPandas(judge, "sample_id STRING, verdict STRING")
+        return samples.select("seq_id", "seq").mapInPandas(assign, "sample_id STRING, verdict STRING")
     return _classify_by_join(samples, refs, first, second)
 
 

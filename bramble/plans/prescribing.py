@@ -12,28 +12,28 @@ from pyspark.sql import functions as F
 
 from bramble.operators.topk import top_k, top_k_per_group
 from bramble.session import work_dir
-from bramble.sources.prescriptions import RX_COLUMNS, good_rx_rows, judge_rx_lines, quarantined_rx_lines
+from bramble.sources.prescriptions import RX_COLUMNS, good_rx_rows, check_rx_lines, quarantined_rx_lines
 from bramble.sources.sinks import write_table
 from bramble.sources.tables import read_table
 
 
 def prescriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the good prescribing lines (lazy, not written)."""
-    return good_rx_rows(judge_rx_lines(read_table(spark, tables_dir, "rx_lines")))
+    return good_rx_rows(check_rx_lines(read_table(spark, tables_dir, "rx_lines")))
 
 
 def rx_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every line once; write ``prescriptions`` and ``quarantine`` tables.
 
-    The judged lines are written once and both outputs are split from that
+    The checked lines are written once and both outputs are split from that
     copy, so the raw text is parsed a single time. Returns the typed table.
     """
     out = out_dir or work_dir(spark, "rx-load")
-    judged = judge_rx_lines(read_table(spark, tables_dir, "rx_lines"))
-    write_table(judged.where(F.col("problem").isNull() | (F.col("problem") != "header")), f"{out}/judged")
-    judged = spark.read.parquet(f"{out}/judged")
-    write_table(quarantined_rx_lines(judged), f"{out}/quarantine")
-    write_table(good_rx_rows(judged), f"{out}/prescriptions")
+    checked = check_rx_lines(read_table(spark, tables_dir, "rx_lines"))
+    write_table(checked.where(F.col("problem").isNull() | (F.col("problem") != "header")), f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    write_table(quarantined_rx_lines(checked), f"{out}/quarantine")
+    write_table(good_rx_rows(checked), f"{out}/prescriptions")
     return spark.read.parquet(f"{out}/prescriptions").select(*RX_COLUMNS)
 
 

@@ -27,7 +27,7 @@ def _field(parts: Column, i: int) -> Column:
     return F.trim(F.get(parts, i))
 
 
-def judge_rx_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def check_rx_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every input line with its parsed fields and a ``problem`` column.
 
     ``problem`` is NULL for a good line, ``"header"`` for a header line and a
@@ -60,11 +60,11 @@ def judge_rx_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def good_rx_rows(judged: DataFrame) -> DataFrame:
+def good_rx_rows(checked: DataFrame) -> DataFrame:
     """Typed prescription rows of the good lines; repeated lines all kept."""
-    return judged.where(F.col("problem").isNull()).select(*RX_COLUMNS)
+    return checked.where(F.col("problem").isNull()).select(*RX_COLUMNS)
 
 
-def quarantined_rx_lines(judged: DataFrame, line_col: str = "line") -> DataFrame:
+def quarantined_rx_lines(checked: DataFrame, line_col: str = "line") -> DataFrame:
     """Bad lines (not headers) with the reason they were rejected."""
-    return judged.where(F.col("problem").isNotNull() & (F.col("problem") != "header")).select(line_col, "problem")
+    return checked.where(F.col("problem").isNotNull() & (F.col("problem") != "header")).select(line_col, "problem")

@@ -1,6 +1,6 @@
 """Streaming roll-up of prescribing lines as monthly files land.
 
-Each line is judged exactly as in the batch loader; bad lines and headers go
+Each line is checked exactly as in the batch loader; bad lines and headers go
 to a quarantine sink, good rows feed a streaming aggregation of cost per
 period. The aggregation's state is checkpointed with the query and each
 micro-batch writes a full snapshot keyed by its batch id, so stops, restarts
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bramble.session import work_dir
-from bramble.sources.prescriptions import judge_rx_lines
+from bramble.sources.prescriptions import check_rx_lines
 from bramble.sources.tables import SCHEMAS, table_path
 from bramble.streaming.common import file_glob, latest_version, parquet_stream, write_version
 
@@ -23,10 +23,10 @@ TOTALS_SCHEMA = "period STRING, total_nic DECIMAL(38,2), n_rows BIGINT"
 def stream_period_totals(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> None:
     """Run the roll-up over everything landed in ``source``; results under ``out``."""
     lines = parquet_stream(spark, source, SCHEMAS["rx_lines"], max_files_per_trigger)
-    judged = judge_rx_lines(lines)
+    checked = check_rx_lines(lines)
 
     quarantine_q = (
-        judged.where(F.col("problem").isNotNull())
+        checked.where(F.col("problem").isNotNull())
         .select("line", "problem")
         .writeStream.format("parquet")
         .option("path", f"{out}/quarantine")
@@ -35,7 +35,7 @@ def stream_period_totals(spark: SparkSession, source: str, out: str, max_files_p
         .start()
     )
     totals = (
-        judged.where(F.col("problem").isNull())
+        checked.where(F.col("problem").isNull())
         .groupBy("period")
         .agg(F.sum("nic").cast("decimal(38,2)").alias("total_nic"), F.count(F.lit(1)).alias("n_rows"))
     )

@@ -15,7 +15,7 @@ from bramble.operators.sequence import classify_reads
 from bramble.operators.versions import latest_per_key
 from bramble.plans.tagged import binary_metrics
 from bramble.sources.lines import parse_bare_docs, parse_closed_docs, parse_fasta
-from bramble.sources.prescriptions import good_rx_rows, judge_rx_lines
+from bramble.sources.prescriptions import good_rx_rows, check_rx_lines
 
 
 def rows(df, *cols):
@@ -274,10 +274,10 @@ def test_rx_parser_keeps_only_good_lines(spark):
          ("Q1,P1,A00001,CODE,Name,3,NaN,9.99,30,201501",), ("",)],
         "line STRING",
     )
-    judged = judge_rx_lines(lines)
-    got = good_rx_rows(judged).collect()
+    checked = check_rx_lines(lines)
+    got = good_rx_rows(checked).collect()
     assert len(got) == 2 and got[0]["bnf_name"] == "Crme tablets" and str(got[0]["nic"]) == "10.50"
-    problems = rows(judged.where(F.col("problem").isNotNull()), "problem")
+    problems = rows(checked.where(F.col("problem").isNotNull()), "problem")
     assert len(problems) == 6 and ("header",) in problems
 
 
