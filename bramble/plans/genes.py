@@ -36,6 +36,12 @@ def components_in_size_band(spark: SparkSession, tables_dir: str, lo: int = 5, h
     return members.join(genes, "id").select("component", "id", "symbol", "size")
 
 
+def gene_component_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many components there are of each size: the graph's overview."""
+    sizes = gene_components(spark, tables_dir).groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("n_components"))
+
+
 def gene_out_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     genes, edges = _graph(spark, tables_dir)
     return g.out_degree(g.known_edges(genes, edges))
@@ -85,6 +91,11 @@ SELECT cc.component, cc.id, g.symbol, sz.size FROM cc JOIN sz USING (component)
 WHERE sz.size BETWEEN 5 AND 8
 """
 
+GENE_COMPONENT_SIZES_SQL = f"""
+WITH cc AS ({GENE_COMPONENTS_SQL}), sz AS (SELECT component, count(*) AS size FROM cc GROUP BY component)
+SELECT size, count(*) AS n_components FROM sz GROUP BY size
+"""
+
 GENE_OUT_DEGREE_SQL = f"""
 WITH e AS ({_KNOWN_EDGES_SQL}) SELECT src AS id, count(*) AS out_degree FROM e GROUP BY src
 """

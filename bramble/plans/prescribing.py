@@ -37,6 +37,13 @@ def rx_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     return spark.read.parquet(f"{out}/prescriptions").select(*RX_COLUMNS)
 
 
+def rx_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected prescribing lines (headers excluded) with the reason."""
+    out = out_dir or work_dir(spark, "rx-load")
+    rx_load(spark, tables_dir, out)
+    return spark.read.parquet(f"{out}/quarantine")
+
+
 def cost_by_period(rows: DataFrame) -> DataFrame:
     """``(period, total_nic, n_rows)`` with an exact decimal sum."""
     return rows.groupBy("period").agg(

@@ -81,6 +81,13 @@ def load_sightings(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{out}/clean")
 
 
+def sightings_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Invalid current sightings with the reasons they were held back."""
+    out = out_dir or work_dir(spark, "sightings-load")
+    load_sightings(spark, tables_dir, out)
+    return spark.read.parquet(f"{out}/quarantine")
+
+
 def upsert(target: DataFrame, batch: DataFrame, key: str = "sight_id", version: str = "recorded") -> DataFrame:
     """Merge ``batch`` into ``target`` by ``key``: the greater ``version`` wins.
 

@@ -145,3 +145,32 @@ def test_feed_forward_predicts_every_held_out_line(spark, sf0001):
     assert {r["doc_id"] for r in got} == held
     n_classes = len({r["label"] for r in news.parse_news_docs(spark, sf0001).collect()})
     assert all(0 <= r["predicted"] < n_classes for r in got)
+
+
+def test_clean_and_quarantined_sightings_cover_every_id_once(spark, odd, tmp_path):
+    clean = sightings.load_sightings(spark, odd, str(tmp_path / "load"))
+    held = spark.read.parquet(str(tmp_path / "load" / "quarantine"))
+    ids = [r[0] for r in clean.select("sight_id").collect()] + [r[0] for r in held.select("sight_id").collect()]
+    distinct = duck("SELECT count(DISTINCT sight_id) FROM sightings", odd)[0][0]
+    assert len(ids) == len(set(ids)) == distinct
+    assert held.where("reason IS NULL").count() == 0
+    assert clean.dropna().count() == clean.count()
+
+
+def test_rx_quarantine_holds_every_rejected_line(spark, odd):
+    bad = prescribing.rx_quarantine(spark, odd)
+    good = prescribing.rx_load(spark, odd).count()
+    headers = duck(
+        """SELECT count(*) FROM rx_lines WHERE regexp_replace(line, '[^\\x00-\\x7F]', '', 'g')
+           = 'SHA,PCT,PRACTICE,BNF CODE,BNF NAME,ITEMS,NIC,ACT COST,QUANTITY,PERIOD'""",
+        odd,
+    )[0][0]
+    total = duck("SELECT count(*) FROM rx_lines", odd)[0][0]
+    assert bad.count() + good + headers == total
+    assert bad.where("problem IS NULL OR problem = 'header'").count() == 0
+
+
+def test_loss_trace_starts_at_ln2(spark, sf0001):
+    trace = tagged.logistic_loss_trace(spark, sf0001).orderBy("round").collect()
+    assert trace[0]["round"] == 1 and trace[0]["loss"] == pytest.approx(np.log(2.0))
+    assert [r["round"] for r in trace] == list(range(1, len(trace) + 1))
