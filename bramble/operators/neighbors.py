@@ -43,7 +43,7 @@ def _pair_blocks(queries: DataFrame, cands: DataFrame, nq: int, nc: int, block_r
         "_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))
     )
     key = (F.col("_qb") * F.lit(bc) + F.col("_cb")).alias("_pair")
-    return q.select(key, *[x for x in queries.columns]), c.select(key, *[x for x in cands.columns])
+    return q.select(key, *queries.columns), c.select(key, *cands.columns)
 
 
 def _local_best(d: np.ndarray, qids: np.ndarray, cids: np.ndarray, k: int, decimals: int | None) -> pd.DataFrame:
@@ -188,7 +188,8 @@ def knn_outliers_pruned(
        largest of them is a cut-off ``c`` that the m-th outlier must reach.
     2. Every point's k-th distance *within R* bounds its true k-th distance
        from above (fewer candidates can only push the k-th further away).
-    3. Points whose bound is strictly below ``c`` cannot be among the top m;
+    3. Points whose bound is strictly below ``c`` (compared after rounding to
+       the 9 significant digits the ranking uses) cannot be among the top m;
        only the others get an exact search over all points.
     """
     n = points.count()
@@ -198,9 +199,11 @@ def knn_outliers_pruned(
     exact_sample = kth_neighbour_distance(sample, points, k, block_rows)
     cutoff = exact_sample.orderBy(F.desc("kth_distance")).limit(m).agg(F.min("kth_distance")).first()[0]
     upper = kth_neighbour_distance(points, sample, k, block_rows)
-    survivors = cut_lineage(
-        points.join(upper.where(F.col("kth_distance") >= cutoff).select("id"), "id", "left_semi")
-    )
+    # Ranks compare values rounded to 9 significant digits; rounding is
+    # monotone, so a bound below the rounded cut-off can never tie with it.
+    rounded_cutoff = float(f"{cutoff:.8e}")
+    keep = upper.where(significant("kth_distance", 9) >= F.lit(rounded_cutoff)).select("id")
+    survivors = cut_lineage(points.join(keep, "id", "left_semi"))
     return _top_outliers(kth_neighbour_distance(survivors, points, k, block_rows), m)
 
 
