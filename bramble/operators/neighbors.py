@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from bramble.functions.numeric import significant
 from bramble.operators.iterate import cut_lineage
-from bramble.operators.topk import top_k
+from bramble.operators.topk import top_k, top_k_per_group
 from bramble.session import ship_package
 
 
@@ -292,6 +292,16 @@ def approx_knn(
         queries.select(F.max(F.array_max("idxs"))).first()[0] or 0,
         candidates.select(F.max(F.array_max("idxs"))).first()[0] or 0,
     )
+    # Copies of one vector tie on every distance and ties go to the smaller id,
+    # so only the k smallest ids of each distinct vector can ever be chosen;
+    # the others are dropped (trimmed map-side) before any pairs are formed.
+    # Both sides are read several times below, so each is materialised once.
+    candidates = cut_lineage(
+        top_k_per_group(
+            candidates.withColumn("_vh", F.xxhash64("idxs", "vals")), ["_vh"], [F.asc("cid")], k, rank_col="_copy"
+        ).drop("_vh", "_copy")
+    )
+    queries = cut_lineage(queries)
     qs = _signatures(queries, "qid", tables, bits, seed, size)
     cs = _signatures(candidates, "cid", tables, bits, seed, size)
     pairs = qs.join(cs, ["table", "bucket"]).select("qid", "cid").distinct()

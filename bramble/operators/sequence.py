@@ -163,16 +163,28 @@ def classify_reads(samples: DataFrame, refs: DataFrame, classes: tuple[str, str]
     return _classify_by_join(samples, refs, first, second)
 
 
-def _classify_by_join(samples: DataFrame, refs: DataFrame, first: str, second: str) -> DataFrame:
-    """Shuffle-join path for reference panels too large to broadcast."""
+def _classify_by_join(
+    samples: DataFrame, refs: DataFrame, first: str, second: str, salts: int = 64
+) -> DataFrame:
+    """Shuffle-join path for reference panels too large to broadcast.
+
+    Nearly all reads share one length, so the join key is salted: samples
+    spread over ``salts`` buckets by a hash of their id and every reference is
+    copied to each bucket.
+    """
     totals = refs.groupBy("ref_class").agg(F.count(F.lit(1)).alias("n_class"))
     s = samples.select(F.col("seq_id").alias("sample_id"), F.col("seq").alias("s_seq"))
-    valid_s = s.where(is_acgt(F.col("s_seq"))).withColumn("len", F.length("s_seq"))
+    valid_s = (
+        s.where(is_acgt(F.col("s_seq")))
+        .withColumn("len", F.length("s_seq"))
+        .withColumn("salt", F.pmod(F.xxhash64("sample_id"), F.lit(salts)))
+    )
     valid_r = refs.where(is_acgt(F.col("seq"))).select(
-        "ref_class", F.col("seq").alias("r_seq"), F.length("seq").alias("len")
+        "ref_class", F.col("seq").alias("r_seq"), F.length("seq").alias("len"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("salt"),
     )
     per_distance = (
-        valid_s.join(valid_r, "len")
+        valid_s.join(valid_r, ["len", "salt"])
         .select("sample_id", "ref_class", hamming(F.col("s_seq"), F.col("r_seq")).alias("d"))
         .groupBy("sample_id", "ref_class", "d")
         .agg(F.count(F.lit(1)).alias("c"))

@@ -57,14 +57,15 @@ def validate_sightings(current: DataFrame, flowers: DataFrame, people: DataFrame
 def load_sightings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean current sightings; invalid current rows go to a quarantine table.
 
-    One shuffle on ``sight_id`` serves both the removal of identical
-    re-deliveries and the choice of the latest version per id; an older valid
-    version never replaces an invalid current one. Writes ``clean`` and
+    Identical re-deliveries collapse in a map-side partial aggregate before
+    any shuffle (a group of copies never reaches one task whole), then the
+    latest version per id is chosen the same way; an older valid version
+    never replaces an invalid current one. Writes ``clean`` and
     ``quarantine`` (with ``reason``) under ``out_dir`` and returns the clean
     table as written.
     """
     out = out_dir or work_dir(spark, "sightings-load")
-    delivered = read_table(spark, tables_dir, "sightings").repartition("sight_id")
+    delivered = read_table(spark, tables_dir, "sightings")
     distinct_rows = delivered.dropDuplicates(SIGHTING_COLUMNS)
     current = latest_per_key(distinct_rows, "sight_id", "recorded")
     checked = validate_sightings(
