@@ -36,6 +36,31 @@ def _use_rocksdb(spark: SparkSession) -> None:
     )
 
 
+def _drop_local_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop rows identical to one already seen in this partition.
+
+    Stateless, so it may run before the stateful operators: a large group of
+    identical deliveries shrinks to one row per input partition before the
+    shuffle by key.
+    """
+    seen: set = set()
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = list(pdf.itertuples(index=False, name=None))
+        fresh = [k not in seen for k in keys]
+        seen.update(k for k, f in zip(keys, fresh) if f)
+        out = pdf[fresh].drop_duplicates()
+        if not out.empty:
+            yield out
+
+
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """Per-partition removal of identical rows (see :func:`_drop_local_copies`)."""
+    ship_package(rows.sparkSession)
+    return rows.mapInPandas(_drop_local_copies, rows.schema)
+
+
 def stream_dedup(
     spark: SparkSession, source: str, bronze: str, checkpoint: str,
     max_files_per_trigger: int | None = None, max_delay: str | None = "1 day",
@@ -50,7 +75,7 @@ def stream_dedup(
     sources that land out of order.
     """
     _use_rocksdb(spark)
-    rows = parquet_stream(spark, source, SIGHTINGS_SCHEMA, max_files_per_trigger)
+    rows = collapse_copies(parquet_stream(spark, source, SIGHTINGS_SCHEMA, max_files_per_trigger))
     if max_delay is None:
         distinct = rows.dropDuplicates(["sight_id", "recorded"])
     else:
@@ -155,7 +180,7 @@ def stream_daily_counts(
     )
 
     deltas = (
-        rows.where(~late)
+        collapse_copies(rows.where(~late))
         .select(
             "sight_id",
             F.unix_micros(F.col("recorded").cast("timestamp")).alias("rec"),

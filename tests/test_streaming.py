@@ -12,6 +12,8 @@ from bramble.streaming.prescribing import TOTALS_SCHEMA, stream_period_totals
 from bramble.streaming.sightings import COUNTS_SCHEMA, stream_daily_counts, stream_dedup
 from tests.oracle import canon
 
+SIGHTINGS = "sight_id BIGINT, name STRING, person STRING, location STRING, sighted DATE, recorded TIMESTAMP_NTZ"
+
 
 def _land(df, folder, parts):
     """Write ``df`` as ``parts`` files landing one after another, in row order."""
@@ -89,3 +91,14 @@ def test_period_totals_survive_restarts(spark, sf0001, tmp_path):
     got = latest_version(spark, str(tmp_path / "out" / "totals"), TOTALS_SCHEMA)
     want = cost_by_period(prescriptions(spark, sf0001))
     assert canon(got.collect()) == canon(want.collect())
+
+
+def test_collapse_copies_keeps_one_of_each_row(spark):
+    from bramble.streaming.sightings import collapse_copies
+
+    # made-up deliveries: one row delivered many times, one NULL-holding row twice
+    rows = [(1, "a", None, "p", None, None)] * 2 + [(2, "b", "x", "q", None, None)] * 50 + [(3, "c", "y", "r", None, None)]
+    df = spark.createDataFrame(rows, SIGHTINGS).repartition(3)
+    got = collapse_copies(df).collect()
+    assert len(got) <= 3 * 3
+    assert sorted({tuple(r) for r in got}, key=repr) == sorted({tuple(r) for r in rows}, key=repr)
