@@ -112,17 +112,19 @@ def knn(
     exclude_self: bool = False,
     block_rows: int = 1024,
     decimals: int | None = None,
+    sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """``(qid, rank, cid, distance)``: the ``k`` nearest candidates per query.
 
     ``queries(qid, ...)`` and ``candidates(cid, ...)`` carry ``vec`` (dense)
     or ``idxs``/``vals`` (sparse). Equal distances (rounded to ``decimals``
     when given) are ordered by candidate id. With ``exclude_self`` a
-    candidate with the query's id is skipped. Queries are never dropped for
+    candidate with the query's id is skipped. ``sizes`` passes the row
+    counts of both sides when the caller knows them (they set the blocking). Queries are never dropped for
     sharing no term with a candidate: every candidate is scored.
     """
     ship_package(queries.sparkSession)
-    nq, nc = queries.count(), candidates.count()
+    nq, nc = sizes if sizes else (queries.count(), candidates.count())
     vec_cols = ["vec"] if layout == "dense" else ["idxs", "vals"]
     q = queries.select("qid", *vec_cols)
     c = candidates.select("cid", *vec_cols)
@@ -153,7 +155,9 @@ def knn(
     return local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def kth_neighbour_distance(queries: DataFrame, points: DataFrame, k: int, block_rows: int = 1024) -> DataFrame:
+def kth_neighbour_distance(
+    queries: DataFrame, points: DataFrame, k: int, block_rows: int = 1024, sizes: tuple[int, int] | None = None
+) -> DataFrame:
     """``(id, kth_distance)``: distance to the k-th nearest other point.
 
     Points with equal coordinates count at distance 0; with fewer than ``k``
@@ -165,6 +169,7 @@ def kth_neighbour_distance(queries: DataFrame, points: DataFrame, k: int, block_
         k,
         exclude_self=True,
         block_rows=block_rows,
+        sizes=sizes,
     )
     return nn.groupBy(F.col("qid").alias("id")).agg(F.max_by("distance", "rank").alias("kth_distance"))
 
@@ -196,15 +201,15 @@ def knn_outliers_pruned(
     if n <= max(sample_rows, k + 1, m):
         return knn_outliers(points, k, m, block_rows)
     sample = points.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(sample_rows).cache()
-    exact_sample = kth_neighbour_distance(sample, points, k, block_rows)
+    exact_sample = kth_neighbour_distance(sample, points, k, block_rows, sizes=(sample_rows, n))
     cutoff = exact_sample.orderBy(F.desc("kth_distance")).limit(m).agg(F.min("kth_distance")).first()[0]
-    upper = kth_neighbour_distance(points, sample, k, block_rows)
+    upper = kth_neighbour_distance(points, sample, k, block_rows, sizes=(n, sample_rows))
     # Ranks compare values rounded to 9 significant digits; rounding is
     # monotone, so a bound below the rounded cut-off can never tie with it.
     rounded_cutoff = float(f"{cutoff:.8e}")
     keep = upper.where(significant("kth_distance", 9) >= F.lit(rounded_cutoff)).select("id")
     survivors = cut_lineage(points.join(keep, "id", "left_semi"))
-    return _top_outliers(kth_neighbour_distance(survivors, points, k, block_rows), m)
+    return _top_outliers(kth_neighbour_distance(survivors, points, k, block_rows, sizes=(survivors.count(), n)), m)
 
 
 def sparse_vectors(entries: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
