@@ -236,6 +236,7 @@ def test_char_codes_and_padding(spark):
 
 
 def test_bare_doc_parser(spark):
+    # made-up corpus lines
     lines = spark.createDataFrame(
         [("<doc id=A/1> hello, world ",), ("<doc id=A/1> hello, world ",), ("<doc id=B/2>no space",), ("</doc>",),
          ("",), ("<doc id=C> x",)],
@@ -256,6 +257,7 @@ def test_closed_doc_parser(spark):
 
 
 def test_fasta_parser(spark):
+    # made-up FASTA lines
     lines = spark.createDataFrame(
         [("s.fa", ">src|ID1 some desc <ACGT"), ("s.fa", ">src|ID1 some desc <ACGT"), ("s.fa", "junk"),
          ("s.fa", ">src|ID2<acgn")],
@@ -266,6 +268,7 @@ def test_fasta_parser(spark):
 
 
 def test_rx_parser_keeps_only_good_lines(spark):
+    # made-up prescribing lines: one good line twice and one of each defect
     header = "SHA,PCT,PRACTICE,BNF CODE,BNF NAME,ITEMS,NIC,ACT COST,QUANTITY,PERIOD"
     good = "Q1,P1,A00001,0101010A0AAAAAA,Crème tablets    ,3,10.50,9.99,30,201501"
     lines = spark.createDataFrame(
