@@ -302,11 +302,17 @@ def approx_knn(
     # the others are dropped (trimmed map-side) before any pairs are formed.
     # Both sides are read several times below, so each is materialised once.
     candidates = cut_lineage(
-        top_k_per_group(
-            candidates.withColumn("_vh", F.xxhash64("idxs", "vals")), ["_vh"], [F.asc("cid")], k, rank_col="_copy"
-        ).drop("_vh", "_copy")
+        top_k_per_group(candidates, ["idxs", "vals"], [F.asc("cid")], k, rank_col="_copy").drop("_copy")
     )
-    queries = cut_lineage(queries)
+    # Identical query vectors have identical neighbours: score one
+    # representative per distinct vector and hand its result to the others.
+    all_queries = queries.select("qid", "idxs", "vals")
+    queries = cut_lineage(
+        top_k_per_group(all_queries, ["idxs", "vals"], [F.asc("qid")], 1, rank_col="_copy").drop("_copy")
+    )
+    owners = all_queries.join(
+        queries.select(F.col("qid").alias("_rep"), "idxs", "vals"), ["idxs", "vals"]
+    ).select("qid", "_rep")
     qs = _signatures(queries, "qid", tables, bits, seed, size)
     cs = _signatures(candidates, "cid", tables, bits, seed, size)
     pairs = qs.join(cs, ["table", "bucket"]).select("qid", "cid").distinct()
@@ -332,7 +338,7 @@ def approx_knn(
     n_cands = candidates.count()
     enough = ranked.groupBy("qid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min(k, n_cands))
     short = queries.join(enough.select("qid"), "qid", "left_anti")
-    if short.isEmpty():
-        return ranked
-    exact = knn(short, candidates, k, layout="sparse", decimals=decimals)
-    return ranked.join(enough.select("qid"), "qid", "left_semi").unionByName(exact.select(*ranked.columns))
+    if not short.isEmpty():
+        exact = knn(short, candidates, k, layout="sparse", decimals=decimals)
+        ranked = ranked.join(enough.select("qid"), "qid", "left_semi").unionByName(exact.select(*ranked.columns))
+    return owners.join(ranked.withColumnRenamed("qid", "_rep"), "_rep").select("qid", "cid", "distance", "rank")

@@ -369,3 +369,16 @@ def test_url_docs_and_labelled_lines(spark, tmp_path):
     (tmp_path / "b.txt").write_text("three\n")
     got = rows(read_labeled_lines(spark, {str(tmp_path / "a.txt"): 0, str(tmp_path / "b.txt"): 1}), "label", "line")
     assert got == [(0, "one"), (0, "two"), (1, "three")]
+
+
+def test_lsh_knn_with_one_bucket_equals_exact_search_despite_copies(spark):
+    # made-up sparse vectors: many copies of one candidate and of one query
+    cands = [(f"c{i:02d}", [0, 2], [1.0, 1.0]) for i in range(12)] + [
+        ("d1", [1], [0.5]), ("d2", [0, 1], [0.2, 0.9]), ("d3", [], []), ("d4", [2], [3.0]),
+    ]
+    queries = [(f"q{i}", [0], [1.0]) for i in range(5)] + [("r1", [1, 2], [0.4, 0.4]), ("r2", [], [])]
+    c = spark.createDataFrame(cands, "cid STRING, idxs ARRAY<INT>, vals ARRAY<DOUBLE>")
+    q = spark.createDataFrame(queries, "qid STRING, idxs ARRAY<INT>, vals ARRAY<DOUBLE>")
+    exact = rows(neighbors.knn(q, c, 4, layout="sparse", decimals=9), "qid", "rank", "cid")
+    approx = rows(neighbors.approx_knn(q, c, 4, tables=1, bits=0), "qid", "rank", "cid")
+    assert approx == exact
