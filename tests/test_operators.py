@@ -382,3 +382,31 @@ def test_lsh_knn_with_one_bucket_equals_exact_search_despite_copies(spark):
     exact = rows(neighbors.knn(q, c, 4, layout="sparse", decimals=9), "qid", "rank", "cid")
     approx = rows(neighbors.approx_knn(q, c, 4, tables=1, bits=0), "qid", "rank", "cid")
     assert approx == exact
+
+
+def test_upsert_is_idempotent_and_grouping_free(spark):
+    import datetime as dt
+
+    from bramble.plans.sightings import upsert
+
+    schema = "sight_id BIGINT, name STRING, person STRING, location STRING, sighted DATE, recorded TIMESTAMP_NTZ"
+    d = dt.date(2020, 5, 1)
+
+    def at(day, hour):
+        return dt.datetime(2020, 5, day, hour)
+
+    # made-up deliveries over three days: a correction, a re-delivery and an older late row
+    day1 = [(1, "A", "p", "x", d, at(1, 9)), (2, "B", "p", "x", d, at(1, 10))]
+    day2 = [(1, "A2", "p", "y", d, at(2, 9)), (2, "B", "p", "x", d, at(1, 10))]
+    day3 = [(1, "A0", "p", "z", d, at(1, 8)), (3, None, None, None, None, at(3, 1))]
+    b1, b2, b3 = (spark.createDataFrame(b, schema) for b in (day1, day2, day3))
+    empty = spark.createDataFrame([], schema)
+
+    one_by_one = upsert(upsert(upsert(empty, b1), b2), b3)
+    again = upsert(one_by_one, b2)
+    grouped = upsert(upsert(empty, b1.unionByName(b2)), b3)
+    all_at_once = upsert(empty, b1.unionByName(b2).unionByName(b3))
+    want = rows(one_by_one, "sight_id", "name", "recorded")
+    assert want == [(1, "A2", at(2, 9)), (2, "B", at(1, 10)), (3, None, at(3, 1))]
+    for other in (again, grouped, all_at_once):
+        assert rows(other, "sight_id", "name", "recorded") == want
