@@ -70,7 +70,7 @@ def news_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_vocabulary_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the vocabulary as ``('word', idx)`` text lines; return what was written."""
-    out = out_dir or work_dir(spark, "vocabulary-lines")
+    out = out_dir or f"{work_dir(spark, 'vocabulary-lines')}/lines"
     write_lines(tx.vocabulary_lines(news_vocabulary(spark, tables_dir)), out)
     return spark.read.text(out).withColumnRenamed("value", "line")
 

@@ -30,10 +30,17 @@ def parquet_stream(
 def write_version(df: DataFrame, table: str, version: int) -> None:
     """Write ``df`` as snapshot ``version`` of a versioned table.
 
-    Writing a version replaces only that version's folder, so a micro-batch
-    that is run again after a failure rewrites the same snapshot.
+    A micro-batch that runs again after a failure recomputes the same
+    snapshot: if that version was already committed it is left as it is;
+    otherwise only the unfinished attempt of this same batch is replaced.
     """
-    df.write.mode("overwrite").parquet(f"{table}/version={version:010d}")
+    path = f"{table}/version={version:010d}"
+    try:
+        df.sparkSession.read.parquet(path).limit(1).collect()
+        return
+    except Exception:  # not committed yet
+        pass
+    df.write.mode("overwrite").parquet(path)
 
 
 def previous_version(spark: SparkSession, table: str, before: int, schema: str) -> DataFrame:
