@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -58,14 +59,12 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder for one run."""
-    root = _checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/bramble/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, unique folder name under the shared checkpoint folder for one run.
+
+    The folder keeps the scheme of the checkpoint folder and is only ever
+    reached through Spark, which creates it on the first write.
+    """
+    return f"{_checkpoint_root(spark)}/bramble/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -77,16 +76,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
     Pandas UDFs refer to functions of this package, so executors need it on
-    their path, as ``spark-submit --py-files`` would arrange. The package is
-    zipped into the shared work folder and added with ``addPyFile``.
+    their path, as ``spark-submit --py-files`` would arrange. The zip is built
+    in a temporary file of the driver process; ``addPyFile`` copies it to the
+    executors, so it does not depend on where the shared folder lives.
     """
     sc = spark.sparkContext
     if getattr(sc, "_bramble_shipped", False):
         return
-    import zipfile
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{work_dir(spark, 'pyfiles')}/bramble.zip"
+    target = os.path.join(tempfile.mkdtemp(prefix="bramble-py-"), "bramble.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for name in files:
@@ -99,7 +97,4 @@ def ship_package(spark: SparkSession) -> None:
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder under the shared checkpoint folder (e.g. for saved models)."""
-    root = _checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return "/".join([root, "bramble", *parts])
+    return "/".join([_checkpoint_root(spark), "bramble", *parts])
