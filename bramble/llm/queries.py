@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bramble.llm import quality_rules
+from bramble.llm import chat_format, mixing, near_duplicates, packing, quality_rules, secret_scan
+from bramble.llm.common import words_of
 from bramble.sources.tables import read_table
 
 
@@ -19,3 +20,41 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
         m["n_repeat_words"].alias("n_repeat_words"), (~quality_rules.accepted(version=1)).alias("base_failed"),
         quality_rules.accepted(version=2).alias("kept"), m["bits"].alias("failed_rules"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials found in every document, with a digest of the pattern matches."""
+    found = secret_scan.with_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in secret_scan.BASE_KINDS],
+        F.sha2(secret_scan.span_list(of(*secret_scan.BASE_KINDS)), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"),
+        F.array_max(F.transform("secrets", lambda s: s["log10_guesses"])).alias("hardest_log10_guesses"),
+    )
+
+
+def chat_digest(turns: DataFrame) -> DataFrame:
+    """What the training examples of every conversation hold when read back."""
+    return chat_format.digest(chat_format.expand(chat_format.render(turns)))
+
+
+def balanced_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of 150% of the corpus takes."""
+    docs = read_table(spark, tables_dir, "documents")
+    units = docs.select(F.col("doc_id").alias("unit_id"), "source", F.size(words_of(F.col("text"))).cast("long").alias("size"))
+    return mixing.mix(units).select(
+        F.col("unit_id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of links."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "n_links")
