@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bramble.llm import chat_format, mixing, near_duplicates, packing, quality_rules, secret_scan
-from bramble.llm.common import words_of
+from bramble.llm import chat_format, mixing, near_duplicates, packing, quality_classifier, quality_rules, secret_scan, toxicity, vector_tree
+from bramble.llm.common import fold, materialize, words_of
+from bramble.llm.labels import labelled_sample
 from bramble.sources.tables import read_table
 
 
@@ -58,3 +59,30 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "n_links")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, by cosine."""
+    return vector_tree.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of good quality; a fifth is held out of training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    part = fold(F.col("doc_id"), 5)
+    examples = labelled_sample(
+        docs, read_table(spark, tables_dir, "labels"), "quality", part != 0, quality_classifier.MAX_EXAMPLES
+    )
+    scored = quality_classifier.with_scores(docs, quality_classifier.fit(examples))
+    return scored.select("doc_id", (part == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of toxicity; a third is held out of the examples."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    part = fold(F.col("doc_id"), 3)
+    examples = labelled_sample(docs, read_table(spark, tables_dir, "labels"), "toxic", part != 1, toxicity.MAX_EXAMPLES)
+    scored = toxicity.with_toxicity(docs, toxicity.fit(materialize(examples, "toxicity-examples"), docs))
+    return scored.select(
+        "doc_id", (part == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence"
+    )
