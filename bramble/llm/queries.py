@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bramble.llm import chat_format, mixing, near_duplicates, packing, quality_classifier, quality_rules, secret_scan, toxicity, vector_tree
+from bramble.llm import chat_format, mixing, near_duplicates, packing, personal_data, quality_classifier, quality_rules, secret_scan, toxicity, vector_tree
 from bramble.llm.common import fold, materialize, words_of
 from bramble.llm.labels import labelled_sample
 from bramble.sources.tables import read_table
@@ -86,3 +86,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (part == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence"
     )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, with a digest of the strict matches."""
+    found = personal_data.with_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    of = lambda *kinds: F.filter("personal_data", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in personal_data.BASE_KINDS],
+        F.sha2(secret_scan.span_list(of(*personal_data.BASE_KINDS)), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("personal_data")).alias("spans"),
+    )
