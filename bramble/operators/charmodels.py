@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bramble.operators.iterate import materialize
 from bramble.operators.ordering import with_positions
 from bramble.session import ship_package
 
@@ -72,9 +72,7 @@ def encode_lines(docs: DataFrame, max_len: int = 400) -> tuple[DataFrame, int]:
     ``class`` is the label's position among the sorted distinct labels.
     """
     # Used twice (the global maximum, then the padding): keep the short arrays.
-    raw = docs.select("doc_id", "label", char_codes(F.col("text"), max_len).alias("_c")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    raw = materialize(docs.select("doc_id", "label", char_codes(F.col("text"), max_len).alias("_c")), "char-codes")
     longest = raw.agg(F.coalesce(F.max(F.size("_c")), F.lit(0))).first()[0]
     labels = docs.select("label").distinct()
     classes = labels.select("label", (F.dense_rank().over(Window.orderBy("label")) - 1).alias("class"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bramble.functions.numeric import significant
-from bramble.operators.iterate import cut_lineage
+from bramble.operators.iterate import cut_lineage, materialize
 from bramble.operators.topk import top_k, top_k_per_group
 from bramble.session import ship_package
 
@@ -200,7 +200,7 @@ def knn_outliers_pruned(
     n = points.count()
     if n <= max(sample_rows, k + 1, m):
         return knn_outliers(points, k, m, block_rows)
-    sample = points.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(sample_rows).cache()
+    sample = materialize(points.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(sample_rows), "outlier-sample")
     exact_sample = kth_neighbour_distance(sample, points, k, block_rows, sizes=(sample_rows, n))
     cutoff = exact_sample.orderBy(F.desc("kth_distance")).limit(m).agg(F.min("kth_distance")).first()[0]
     upper = kth_neighbour_distance(points, sample, k, block_rows, sizes=(n, sample_rows))

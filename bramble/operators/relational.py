@@ -52,7 +52,7 @@ def densest_range(places: DataFrame, coord: str, weight: str, max_points: int =
     per_coord = places.groupBy(coord).agg(
         F.count(F.lit(1)).alias("cnt"), F.sum(weight).cast("long").alias("w")
     )
-    pos = with_positions(per_coord, coord, ["cnt", "w"]).cache()
+    pos = with_positions(per_coord, coord, ["cnt", "w"])
     starts = pos.select(
         F.col(coord).alias("lo"),
         "pos",

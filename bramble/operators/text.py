@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bramble.operators.iterate import materialize
 from bramble.functions.text import space_tokens, tokenize
 from bramble.operators.topk import top_k, top_k_per_group
 
@@ -132,15 +132,15 @@ class TfidfModel:
 
     vocab: DataFrame  # (idx, word, freq)
     idf: DataFrame  # (idx, word, idf)
-    train_bag: DataFrame | None = None  # bag of the fitting documents, persisted
+    train_bag: DataFrame | None = None  # bag of the fitting documents, written once
 
     @classmethod
     def fit(cls, docs: DataFrame, size: int = 20000) -> "TfidfModel":
-        bag = bag_of_words(docs).persist(StorageLevel.MEMORY_AND_DISK)
-        vocab = vocabulary(bag, size).persist(StorageLevel.MEMORY_AND_DISK)
+        bag = materialize(bag_of_words(docs), "word-bag")
+        vocab = materialize(vocabulary(bag, size), "vocabulary")
         counts = term_counts(bag, vocab)
         idf = inverse_document_frequency(document_frequency(counts, vocab), document_count(bag))
-        return cls(vocab, idf.persist(StorageLevel.MEMORY_AND_DISK), bag)
+        return cls(vocab, materialize(idf, "idf"), bag)
 
     def counts(self, docs: DataFrame) -> DataFrame:
         return term_counts(bag_of_words(docs), self.vocab)

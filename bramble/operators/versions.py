@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order_col``.
+def latest_per_key(df: DataFrame, key: str, order_col: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key``, that with the greatest ``order_col``: ``key`` and ``columns``.
 
-    Planned as a hash aggregate with ``max_by`` and a map-side partial step, so
-    no sort is needed and repeated deliveries of one key collapse before the
-    shuffle. Rows tied on ``(key, order_col)`` must be identical copies.
+    One scan that reads only the columns asked for, and one aggregate with a
+    map-side partial step, so repeated deliveries of a key collapse before the
+    shuffle. Spark sorts for aggregates that hold strings; that is still
+    faster than finding the greatest version with a hash aggregate and
+    joining it back. Rows tied on ``(key, order_col)`` must be identical copies.
     """
-    others = [c for c in df.columns if c != key]
+    kept = [c for c in (df.columns if columns is None else columns) if c != key]
     return (
         df.groupBy(key)
-        .agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+        .agg(F.max_by(F.struct(*kept), F.col(order_col)).alias("_row"))
+        .select(key, *[F.col(f"_row.{c}").alias(c) for c in kept])
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bramble.operators.iterate import materialize
 from bramble.operators import charmodels as cm
 from bramble.plans.news import held_out, news_docs
 
@@ -43,7 +44,7 @@ def flatten_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_char_feedforward(spark: SparkSession, tables_dir: str, hidden: int = 200) -> DataFrame:
     """Fit on training lines; predicted class of every held-out line."""
     encoded, length = encoded_lines(spark, tables_dir)
-    flat = cm.flatten_lines(encoded, length).cache()
+    flat = materialize(cm.flatten_lines(encoded, length), "one-hot")
     n_classes = flat.agg(F.max("class")).first()[0] + 1
     train = flat.where(~held_out())
     test = flat.where(held_out())

@@ -20,14 +20,14 @@ from bramble.operators.versions import latest_per_key
 from bramble.sources.tables import read_table
 
 
-def current_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest delivered version of every sighting."""
-    return latest_per_key(read_table(spark, tables_dir, "sightings"), "sight_id", "recorded")
+def current_sightings(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The id and the given columns of every sighting, as last delivered."""
+    return latest_per_key(read_table(spark, tables_dir, "sightings"), "sight_id", "recorded", columns)
 
 
 def sighters_at_location(spark: SparkSession, tables_dir: str, location: str = "Pika Flat") -> DataFrame:
     """People with a current sighting at one named place."""
-    cur = current_sightings(spark, tables_dir)
+    cur = current_sightings(spark, tables_dir, "location", "person")
     return cur.where((F.col("location") == location) & F.col("person").isNotNull()).select("person").distinct()
 
 
@@ -35,7 +35,7 @@ def same_flower_two_places(
     spark: SparkSession, tables_dir: str, first: str = "Quarry Mill", second: str = "Hollis Spring"
 ) -> DataFrame:
     """People who saw the same flower at both places (one grouped pass)."""
-    cur = current_sightings(spark, tables_dir).where(
+    cur = current_sightings(spark, tables_dir, "person", "name", "location").where(
         F.col("person").isNotNull() & F.col("name").isNotNull() & F.col("location").isin(first, second)
     )
     both = (
@@ -56,7 +56,7 @@ def high_species_by_people(
     min_elev: int = 8250,
 ) -> DataFrame:
     """Scientific names of flowers the given people saw above an elevation."""
-    cur = current_sightings(spark, tables_dir).where(F.col("person").isin(*persons))
+    cur = current_sightings(spark, tables_dir, "person", "location", "name").where(F.col("person").isin(*persons))
     high = read_table(spark, tables_dir, "features").where(F.col("elev") > min_elev).select("location")
     flowers = read_table(spark, tables_dir, "flowers").select(F.col("comname").alias("name"), "genus", "species")
     return cur.join(high, "location").join(flowers, "name").select("genus", "species").distinct()
@@ -66,7 +66,7 @@ def maps_with_flower_in_month(
     spark: SparkSession, tables_dir: str, flower: str = "Golden fairybell", month: int = 8
 ) -> DataFrame:
     """The map of every place where the flower was seen in the month, per sighting."""
-    cur = current_sightings(spark, tables_dir).where(
+    cur = current_sightings(spark, tables_dir, "name", "sighted", "location").where(
         (F.col("name") == flower) & (F.month("sighted") == month)
     )
     feats = read_table(spark, tables_dir, "features").where(F.col("map").isNotNull()).select("location", "map")
@@ -87,7 +87,7 @@ def most_sighted_flower(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalogue flower with the most current sightings."""
     flowers = read_table(spark, tables_dir, "flowers").select(F.col("comname").alias("name")).distinct()
     counts = (
-        current_sightings(spark, tables_dir)
+        current_sightings(spark, tables_dir, "name")
         .join(flowers, "name")
         .groupBy("name")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -98,7 +98,7 @@ def most_sighted_flower(spark: SparkSession, tables_dir: str) -> DataFrame:
 def people_never_at_class(spark: SparkSession, tables_dir: str, feature_class: str = "Tower") -> DataFrame:
     """Members with no current sighting at any place of the class."""
     places = read_table(spark, tables_dir, "features").where(F.col("class") == feature_class).select("location")
-    seen = current_sightings(spark, tables_dir).join(places, "location").select("person")
+    seen = current_sightings(spark, tables_dir, "location", "person").join(places, "location").select("person")
     return read_table(spark, tables_dir, "people").join(seen, "person", "left_anti").select("person_id", "person")
 
 
@@ -106,7 +106,7 @@ def sightings_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current sightings per feature class, classes without sightings omitted."""
     feats = read_table(spark, tables_dir, "features").select("location", "class")
     return (
-        current_sightings(spark, tables_dir)
+        current_sightings(spark, tables_dir, "location")
         .join(feats, "location")
         .groupBy("class")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -122,7 +122,7 @@ def monthly_species_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_flowers = flowers.select(F.count(F.lit(1))).scalar()
     names = flowers.select(F.col("comname").alias("name")).distinct()
     seen = (
-        current_sightings(spark, tables_dir)
+        current_sightings(spark, tables_dir, "sighted", "name")
         .where(F.col("sighted").isNotNull())
         .join(names, "name")
         .groupBy(F.month("sighted").alias("month"))
@@ -144,7 +144,7 @@ def seen_every_summit_on_map(
     excluded: str = "Condor Knob",
 ) -> DataFrame:
     """People who saw a flower at every summit of the map but one (division)."""
-    cur = current_sightings(spark, tables_dir).where(F.col("person").isNotNull())
+    cur = current_sightings(spark, tables_dir, "person", "location").where(F.col("person").isNotNull())
     required = (
         read_table(spark, tables_dir, "features")
         .where((F.col("map") == map_name) & (F.col("class") == feature_class) & (F.col("location") != excluded))
@@ -158,7 +158,7 @@ def completion_date_all_flowers(spark: SparkSession, tables_dir: str) -> DataFra
     names = read_table(spark, tables_dir, "flowers").select(F.col("comname").alias("name")).distinct()
     n_names = names.select(F.count(F.lit(1))).scalar()
     first_seen = (
-        current_sightings(spark, tables_dir)
+        current_sightings(spark, tables_dir, "person", "sighted", "name")
         .where(F.col("person").isNotNull() & F.col("sighted").isNotNull())
         .join(names, "name")
         .groupBy("person", "name")
@@ -174,7 +174,7 @@ def completion_date_all_flowers(spark: SparkSession, tables_dir: str) -> DataFra
 
 def densest_latitude_range(spark: SparkSession, tables_dir: str, max_places: int = 20) -> DataFrame:
     """Latitude ranges of at most ``max_places`` places with the most sightings."""
-    per_place = current_sightings(spark, tables_dir).groupBy("location").agg(F.count(F.lit(1)).alias("_w"))
+    per_place = current_sightings(spark, tables_dir, "location").groupBy("location").agg(F.count(F.lit(1)).alias("_w"))
     places = (
         read_table(spark, tables_dir, "features")
         .select("location", "latitude")

@@ -12,10 +12,10 @@ registered under their own names; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bramble.operators.iterate import materialize
 from bramble.operators import text as tx
 from bramble.session import work_dir
 from bramble.sources.lines import parse_bare_docs
@@ -41,8 +41,8 @@ class NewsFeatures:
     def __init__(self, spark: SparkSession, tables_dir: str, size: int = VOCAB_SIZE):
         self.docs = news_docs(spark, tables_dir)
         # One pass over the corpus; every report below reads this bag.
-        self.bag = tx.bag_of_words(self.docs).persist(StorageLevel.MEMORY_AND_DISK)
-        self.vocab = tx.vocabulary(self.bag, size).persist(StorageLevel.MEMORY_AND_DISK)
+        self.bag = materialize(tx.bag_of_words(self.docs), "word-bag")
+        self.vocab = materialize(tx.vocabulary(self.bag, size), "vocabulary")
         self.counts = tx.term_counts(self.bag, self.vocab)
 
     def idf(self) -> DataFrame:

@@ -57,17 +57,14 @@ def validate_sightings(current: DataFrame, flowers: DataFrame, people: DataFrame
 def load_sightings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean current sightings; invalid current rows go to a quarantine table.
 
-    Identical re-deliveries collapse in a map-side partial aggregate before
-    any shuffle (a group of copies never reaches one task whole), then the
-    latest version per id is chosen the same way; an older valid version
-    never replaces an invalid current one. Writes ``clean`` and
+    The latest version per id is chosen first, which also collapses identical
+    re-deliveries; an older valid version never replaces an invalid current one. Writes ``clean`` and
     ``quarantine`` (with ``reason``) under ``out_dir`` and returns the clean
     table as written.
     """
     out = out_dir or work_dir(spark, "sightings-load")
     delivered = read_table(spark, tables_dir, "sightings")
-    distinct_rows = delivered.dropDuplicates(SIGHTING_COLUMNS)
-    current = latest_per_key(distinct_rows, "sight_id", "recorded")
+    current = latest_per_key(delivered, "sight_id", "recorded")
     checked = validate_sightings(
         current,
         read_table(spark, tables_dir, "flowers"),
@@ -135,7 +132,7 @@ def purge_person_sightings(
     out = out_dir or work_dir(spark, "sightings-purge")
     rows = read_table(spark, tables_dir, "sightings")
     target = " ".join(person.split()).lower()
-    norm = F.lower(F.trim(F.regexp_replace("person", r"\s+", " ")))
+    norm = F.lower(F.trim(F.regexp_replace("person", r"(?U)\s+", " ")))
     hit = F.coalesce(norm == F.lit(target), F.lit(False))
     tagged = rows.withColumn("_purge", hit)
     write_table(tagged.where(~F.col("_purge")).drop("_purge"), f"{out}/sightings")

@@ -27,32 +27,37 @@ def parquet_stream(
     return reader.parquet(source)
 
 
+def _snapshots(spark: SparkSession, table: str) -> dict[int, str]:
+    """Committed snapshots of a versioned table: those with Spark's success marker."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return {}
+    found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith("version=")]
+    marked = [p for p in found if files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    return {int(p.getName().split("=")[1]): p.toString() for p in marked}
+
+
 def write_version(df: DataFrame, table: str, version: int) -> None:
     """Write ``df`` as snapshot ``version`` of a versioned table.
 
     A micro-batch that runs again after a failure recomputes the same
-    snapshot: if that version was already committed it is left as it is;
-    otherwise only the unfinished attempt of this same batch is replaced.
+    snapshot: if that version was committed it is left as it is; otherwise
+    only the unfinished attempt of this same batch is replaced.
     """
-    path = f"{table}/version={version:010d}"
-    try:
-        df.sparkSession.read.parquet(path).limit(1).collect()
-        return
-    except Exception:  # not committed yet
-        pass
-    df.write.mode("overwrite").parquet(path)
+    if version not in _snapshots(df.sparkSession, table):
+        df.write.mode("overwrite").parquet(f"{table}/version={version:010d}")
 
 
 def previous_version(spark: SparkSession, table: str, before: int, schema: str) -> DataFrame:
-    """The latest snapshot older than ``before`` (empty if there is none)."""
-    try:
-        versions = spark.read.parquet(table)
-    except Exception:  # the table has no snapshot yet
-        return spark.createDataFrame([], schema)
-    latest = versions.where(F.col("version") < before).agg(F.max("version")).first()[0]
-    if latest is None:
+    """The latest committed snapshot older than ``before`` (empty if there is none).
+
+    A storage error raises; it is never taken for a missing snapshot.
+    """
+    older = {v: path for v, path in _snapshots(spark, table).items() if v < before}
+    if not older:
         return spark.createDataFrame([], schema)
-    return versions.where(F.col("version") == latest).drop("version")
+    return spark.read.parquet(older[max(older)])
 
 
 def latest_version(spark: SparkSession, table: str, schema: str) -> DataFrame:

@@ -36,43 +36,34 @@ def _use_rocksdb(spark: SparkSession) -> None:
     )
 
 
-def _drop_local_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop rows identical to one already seen in this partition.
+def _drop_batch_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop repeated rows within each Arrow batch.
 
-    Stateless, so it may run before the stateful operators: a large group of
-    identical deliveries shrinks to one row per input partition before the
-    shuffle by key.
+    Stateless and bounded by the batch, so it may run before the stateful
+    operators: of a large group of identical deliveries only a few rows reach
+    the shuffle by key.
     """
-    seen: set = set()
     for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = list(pdf.itertuples(index=False, name=None))
-        fresh = [k not in seen for k in keys]
-        seen.update(k for k, f in zip(keys, fresh) if f)
-        out = pdf[fresh].drop_duplicates()
-        if not out.empty:
-            yield out
+        yield pdf.drop_duplicates()
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
-    """Per-partition removal of identical rows (see :func:`_drop_local_copies`)."""
+    """Per-batch removal of identical rows (see :func:`_drop_batch_copies`)."""
     ship_package(rows.sparkSession)
-    return rows.mapInPandas(_drop_local_copies, rows.schema)
+    return rows.mapInPandas(_drop_batch_copies, rows.schema)
 
 
 def stream_dedup(
     spark: SparkSession, source: str, bronze: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, max_delay: str | None = "1 day",
+    max_files_per_trigger: int | None = None, max_delay: str | None = None,
 ) -> None:
     """Append each distinct sightings row once to the ``bronze`` Parquet table.
 
     A row is a re-delivery when a row with the same ``(sight_id, recorded)``
-    was already appended. When files land in ``recorded`` order a watermark
-    on ``recorded`` bounds the de-duplication state: keys more than
-    ``max_delay`` behind the newest row are forgotten (and rows that old are
-    treated as already seen). With ``max_delay=None`` every key is kept, for
-    sources that land out of order.
+    was already appended. Every key is kept, so files may land in any order.
+    A source that is known to land in ``recorded`` order may set
+    ``max_delay``: a watermark then forgets keys that far behind the newest
+    row, and drops rows that arrive later than that.
     """
     _use_rocksdb(spark)
     rows = collapse_copies(parquet_stream(spark, source, SIGHTINGS_SCHEMA, max_files_per_trigger))
@@ -83,7 +74,7 @@ def stream_dedup(
         distinct = (
             rows.withColumn("_event", F.col("recorded").cast("timestamp"))
             .withWatermark("_event", max_delay)
-            .dropDuplicates(["sight_id", "_event"])
+            .dropDuplicates(["sight_id", "recorded", "_event"])
             .drop("_event")
         )
     q = (

@@ -49,9 +49,10 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert features_schema and all("elev" not in line and "latitude" not in line for line in features_schema)
 
 
-def test_latest_version_is_a_hash_aggregate_not_a_sort(spark, sf0001):
+def test_latest_version_reads_needed_columns_in_one_scan(spark, sf0001):
     text = plan_text(club.sightings_per_class(spark, sf0001))
-    assert "max_by" in text
+    scans = [line for line in text.splitlines() if "ReadSchema" in line and "sight_id" in line]
+    assert len(scans) == 1 and "location" in scans[0] and "person" not in scans[0] and "name" not in scans[0]
     assert "Window" not in text
 
 
