@@ -43,7 +43,7 @@ MAX_WORDS = 5_000
 #: Least likelihood ratio (G squared) of a marking word.
 MIN_EVIDENCE = 25.0
 K = 15
-BLOCK = 64
+BLOCK = 256
 NOT_TOXIC = 1.0
 BEGINNINGS = (3, 4, 5, 6, 7)
 #: The term that stands for all words without a mark.
@@ -129,8 +129,12 @@ class Index:
                 if word in self.postings[b]:
                     rows, weights = self.postings[b][word]
                     scores[rows] += weight * weights
-            rows = np.flatnonzero(scores)
-            found = [(float(s), int(b) * BLOCK + int(r)) for s, r in zip(scores[rows], rows) if b * BLOCK + r != without]
+            if 0 <= without - b * BLOCK < BLOCK:
+                scores[without - b * BLOCK] = 0
+            least = best[-1][0] if len(best) == K else np.partition(scores, -K)[-K]
+            rows = np.flatnonzero((scores >= least) & (scores > 0))
+            rows = rows[np.argsort(-scores[rows], kind="stable")][:K]
+            found = [(float(scores[r]), int(b) * BLOCK + int(r)) for r in rows]
             best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:K]
         return best
 
