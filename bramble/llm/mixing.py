@@ -9,7 +9,7 @@ with probability ``r - floor(r)``.
 Those draws use the cube method: probabilities move inside the null space of
 two constraints, the number of words and of documents, until almost every one
 is 0 or 1, so both totals hold exactly on the way. Documents do this in
-blocks; the one or two left open in each block meet in the next round, and
+blocks; the few left open in each block meet in the next round, and
 only the last ones of a source are rounded freely ("landing").
 
 Defined cases: null texts have size 0; a null source is a source of its own,
@@ -33,6 +33,8 @@ from bramble.session import ship_package
 
 #: Documents that move their probabilities together in one task.
 BLOCK = 10_000
+#: Documents of different magnitudes that each block holds back for the landing.
+HELD = 14
 
 
 def source_targets(
@@ -75,13 +77,13 @@ def _landing(sizes: list[float], chances: list[float]) -> list[float]:
 def flight(sizes: list[float], chances: list[float], draw: random.Random, land: bool) -> list[float]:
     """Move inclusion chances to 0 or 1, keeping sum(size * chance) and sum(chance).
 
-    At most two chances stay open. With ``land`` these are rounded together
-    with one document of every magnitude that was held back for it, so that
-    their sizes can add up to almost any remainder.
+    At most two chances stay open, and those of one document of every
+    magnitude, which are held back. With ``land`` they are rounded together:
+    sizes of all magnitudes can add up to almost any remainder.
     """
     p = list(chances)
     open_ = [i for i, x in enumerate(p) if 0 < x < 1]
-    held = list({math.frexp(sizes[i])[1]: i for i in open_ if sizes[i]}.values())[-14:] if land else []
+    held = list({math.frexp(sizes[i])[1]: i for i in open_ if sizes[i]}.values())[-HELD:]
     waiting = iter([i for i in open_ if i not in set(held)])
     active: list[int] = []
     while True:
@@ -130,7 +132,7 @@ def mix(
     done, round_ = [], 0
     while True:
         # A source's open units after each round are known from its size:
-        # at most two for every block.
+        # a few for every block.
         blocks = F.greatest(F.ceil(F.col("n_units") / BLOCK), F.lit(1)).cast("long")
         dealt = state.withColumn("_block", F.pmod(F.xxhash64("unit_id", "size", F.lit(seed + round_)), blocks)).withColumn("_last", blocks == 1)
         number = round_
@@ -141,14 +143,14 @@ def mix(
             block = block.sort_values(["size", "unit_id"], ascending=False, kind="stable", ignore_index=True)
             draw = random.Random(f"{seed}-{number}-{block['source'][0]}-{block['_block'][0]}")
             block["chance"] = flight(block["size"].tolist(), block["chance"].tolist(), draw, bool(block["_last"][0]))
-            block["n_units"] = 2 * math.ceil(block["n_units"][0] / BLOCK)
+            block["n_units"] = (HELD + 2) * math.ceil(block["n_units"][0] / BLOCK)
             return block[schema.names]
 
         settled = materialize(dealt.groupBy("source", "_block").applyInPandas(settle, schema), "mix-round")
         done.append(settled.where("chance in (0.0, 1.0)"))
         if most <= BLOCK:
             break
-        most = 2 * math.ceil(most / BLOCK)
+        most = (HELD + 2) * math.ceil(most / BLOCK)
         state, round_ = settled.where("chance not in (0.0, 1.0)"), round_ + 1
     out = done[0]
     for more in done[1:]:
