@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bramble.session import work_dir
+from bramble.operators.iterate import materialize
+
+__all__ = ["ASCII_SPACE", "WORD_GAP", "fold", "let", "materialize", "words_of"]
 
 #: Words are runs of anything but ASCII white space.
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -28,17 +30,6 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_GAP), lambda w: w != "")
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared folder and read it back.
-
-    Work that later steps use more than once then runs once, and a lost
-    executor costs a re-read instead of a recompute.
-    """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(key: Column, folds: int) -> Column:
     """A stable fold number of a row: CRC-32 of its key as text, modulo ``folds``; -1 for a null key."""
     return F.coalesce(F.crc32(F.encode(key.cast("string"), "utf-8")) % folds, F.lit(-1))
