@@ -24,7 +24,9 @@ columns pass through; ones named like the outputs are replaced.
 
 from __future__ import annotations
 
+import itertools
 import re
+from string import punctuation as PUNCTUATION
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -46,6 +48,8 @@ K = 15
 BLOCK = 256
 NOT_TOXIC = 1.0
 BEGINNINGS = (3, 4, 5, 6, 7)
+#: Text that a task remembers, about.
+REMEMBERED_BYTES = 100 << 20
 #: The term that stands for all words without a mark.
 OTHER = 0
 _WORD = re.compile(r"[^\W\d_]+")
@@ -61,25 +65,50 @@ def terms(word: str) -> list[str]:
 
 
 class Marks:
-    """Finds the marking terms of words; remembers words while there is room."""
+    """Counts the marking terms of texts; remembers pieces of text while there is room.
+
+    Most pieces between white space are a single word without a mark, with or
+    without punctuation around it. Only the others are looked at one by one.
+    """
 
     def __init__(self, place: dict[str, int]):
         self.place = place
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.openings = {t[: BEGINNINGS[0]] for t in place if t.endswith("-")}
+        self._forget()
+
+    def _is_plain(self, piece: str) -> bool:
+        word = piece.strip(PUNCTUATION)
+        return word.isalpha() and word not in self.place and word[: BEGINNINGS[0]] not in self.openings
 
     def __reduce__(self) -> tuple:
         return Marks, (self.place,)
 
+    def _forget(self) -> None:
+        self.seen: set[str] = set()
+        self.special: dict[str, Counter] = {}
+        self.room = REMEMBERED_BYTES
+
+    def _learn(self, pieces: set[str]) -> None:
+        for piece in itertools.filterfalse(self._is_plain, pieces):
+            found: Counter = Counter()
+            for w in _WORD.findall(piece):
+                found.update([self.place[t] for t in terms(w) if t in self.place] or (OTHER,))
+            if found != {OTHER: 1}:
+                self.special[piece] = found
+        self.seen |= pieces
+        self.room -= sum(map(len, pieces)) + 100 * len(pieces)
+
     def count(self, text: str | None) -> Counter:
-        found: Counter = Counter()
-        if len(self.known) > 500_000:
-            self.known.clear()
-        for w, n in Counter(words(text)).items():
-            if (marks := self.known.get(w)) is None:
-                marks = self.known[w] = tuple(self.place[t] for t in terms(w) if t in self.place) or (OTHER,)
-            for m in marks:
-                found[m] += n
-        return found
+        if self.room < 0:
+            self._forget()
+        pieces = (text or "").lower().split()
+        self._learn(set(pieces) - self.seen)
+        special = list(filter(self.special.__contains__, pieces))
+        found = Counter({OTHER: len(pieces) - len(special)})
+        for piece, n in Counter(special).items():
+            for mark, each in self.special[piece].items():
+                found[mark] += n * each
+        return +found
 
 
 @dataclass
