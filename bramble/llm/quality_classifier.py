@@ -36,7 +36,6 @@ SLOTS = 1 << 18
 #: The first slots are for the bias and the shares of repetition.
 RESERVED = 16
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
-_known: dict[str, int] = {}
 
 
 def _token_hash(token: str) -> int:
@@ -44,20 +43,36 @@ def _token_hash(token: str) -> int:
     return zlib.crc32(kind.encode("utf-8", "surrogatepass"))
 
 
+class _Hashes(dict):
+    """Hashes of the tokens met so far."""
+
+    def __missing__(self, token: str) -> int:
+        found = _token_hash(token)
+        if len(token) <= 64:
+            self[token] = found
+        return found
+
+
+_hashes = _Hashes()
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; several times faster than ``np.unique`` on short arrays."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
 def indicators(text: str | None) -> np.ndarray:
     """The sorted slots of a text's indicators, the bias first."""
     tokens = _TOKEN.findall(text or "")
-    if len(_known) > 500_000:
-        _known.clear()
-    for t in set(tokens):
-        if t not in _known:
-            _known[t] = _token_hash(t)
-    h = np.array([_known[t] for t in tokens], np.uint64)
+    if len(_hashes) > 500_000:
+        _hashes.clear()
+    h = np.fromiter(map(_hashes.__getitem__, tokens), np.uint64, len(tokens))
     pairs = h[:-1] * np.uint64(0x9E3779B1) + h[1:] * np.uint64(0x85EBCA77)
     triples = pairs[:-1] * np.uint64(31) + h[2:]
-    repeated = 0 if len(triples) < 10 else int(10 * (1 - len(np.unique(triples)) / len(triples)))
+    repeated = 0 if len(triples) < 10 else int(10 * (1 - len(_distinct(triples)) / len(triples)))
     both = np.concatenate([h * np.uint64(0xC2B2AE3D27D4EB4F), pairs * np.uint64(0x165667B19E3779F9)]) >> np.uint64(30)
-    slots = np.unique(both % np.uint64(SLOTS - RESERVED)).astype(np.int32) + RESERVED
+    slots = _distinct((both % np.uint64(SLOTS - RESERVED)).astype(np.int32)) + RESERVED
     return np.concatenate([np.array([0, 1 + repeated], np.int32), slots])
 
 
