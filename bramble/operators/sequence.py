@@ -1,145 +1,102 @@
 """Nearest-reference classification of DNA reads.
 
-Samples are compared with a panel of labelled reference reads by Hamming
-distance. A panel within the broadcast bound is shipped to every task as
-NumPy arrays and each batch of samples is scored against it at once. A larger
-panel is joined to the samples on read length (only equal-length reads of
-A/C/G/T are comparable), so incomparable pairs are never built; how many
-references of each class are incomparable to a sample follows from the class
-sizes.
+Only reads of equal length that hold nothing but A, C, G and T are comparable;
+their distance is the number of positions where they differ. Both sides are
+dealt into blocks, and every pair of blocks is one co-grouped task that
+compares its reads with NumPy. Memory per task is bounded by the block, whatever
+the size of the panel, and copies of a read are compared once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from bramble.functions.sequence import hamming, is_acgt
 from bramble.session import ship_package
 
-# A reference panel above this many reads or bases is joined by shuffle
-# instead of being broadcast to every task.
-MAX_BROADCAST_PANEL = 200_000
-MAX_BROADCAST_BASES = 50_000_000
-
-
-_ACGT = np.zeros(256, dtype=bool)
-_ACGT[[ord(c) for c in "ACGT"]] = True
-
-
-class Panel:
-    """A reference panel as NumPy arrays, small enough to ship to every task."""
-
-    def __init__(self, rows: list):
-        self.ids = [r["seq_id"] for r in rows]
-        self.classes = [r["ref_class"] for r in rows]
-        self.seqs = [r["seq"] or "" for r in rows]
-        self.lengths = np.array([len(x) for x in self.seqs])
-        self.valid = np.array([_is_acgt(x) for x in self.seqs], dtype=bool)
-
-    def verdicts(self, seqs: list[str], first: str, second: str) -> list[str]:
-        """Nearest-class verdict of each sequence (rules of :func:`classify_reads`)."""
-        d = self.distances(seqs)
-        cls = np.array(self.classes, dtype=object)
-        out = []
-        for row in d:
-            stats = []
-            for c in (first, second):
-                mine = row[cls == c]
-                finite = mine[mine >= 0]
-                if len(finite):
-                    m = int(finite.min())
-                    stats.append((m, int((finite == m).sum())))
-                else:
-                    stats.append((None, int(len(mine))))
-            (ma, ca), (mb, cb) = stats
-            if ma is not None and (mb is None or ma < mb):
-                out.append(first)
-            elif mb is not None and (ma is None or mb < ma):
-                out.append(second)
-            elif ca != cb:
-                out.append(first if ca > cb else second)
-            else:
-                out.append("Not Sure")
-        return out
-
-    def distances(self, seqs: list[str]) -> np.ndarray:
-        """Hamming distances (samples x panel); -1 marks an incomparable pair."""
-        out = np.full((len(seqs), len(self.seqs)), -1, dtype=np.int64)
-        ok = np.array([_is_acgt(x) for x in seqs], dtype=bool)
-        lens = np.array([len(x) for x in seqs])
-        for length in np.unique(lens[ok]):
-            rows = np.nonzero(ok & (lens == length))[0]
-            cols = np.nonzero(self.valid & (self.lengths == length))[0]
-            if len(cols) == 0:
-                continue
-            a = np.frombuffer("".join(seqs[i] for i in rows).encode("ascii"), dtype=np.uint8).reshape(len(rows), length)
-            b = np.frombuffer("".join(self.seqs[j] for j in cols).encode("ascii"), dtype=np.uint8).reshape(len(cols), length)
-            for start in range(0, len(rows), 256):
-                chunk = a[start : start + 256]
-                d = (chunk[:, None, :] != b[None, :, :]).sum(axis=2)
-                out[np.ix_(rows[start : start + 256], cols)] = d
-        return out
-
-
-def _is_acgt(s: str | None) -> bool:
-    if s is None:
-        return False
-    try:
-        codes = np.frombuffer(s.encode("ascii"), dtype=np.uint8)
-    except UnicodeEncodeError:
-        return False
-    return bool(_ACGT[codes].all())
-
-
-def _small_panel(refs: DataFrame) -> Panel | None:
-    """The panel as arrays when it is within the broadcast bound, else None."""
-    n, bases = refs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("seq")), F.lit(0))).first()
-    if n > MAX_BROADCAST_PANEL or bases > MAX_BROADCAST_BASES:
-        return None
-    return Panel(refs.select("seq_id", "ref_class", "seq").collect())
-
-
-def all_pair_distances(samples: DataFrame, refs: DataFrame) -> DataFrame:
+#: Reads and bases in a block, about.
+BLOCK_READS = 1024
+BLOCK_BASES = 32 << 20
+#: Positions compared at once.
+STRIDE = 1024
+
+_LETTERS = np.frombuffer(b"ACGT", np.uint8)
+
+
+def _letters(reads: list[str | None]) -> list[np.ndarray | None]:
+    """The letters of every read as bytes; None for a read that is not comparable."""
+    found = [None if r is None else np.frombuffer(r.encode("utf-8", "replace"), np.uint8) for r in reads]
+    return [x if x is not None and np.isin(x, _LETTERS).all() else None for x in found]
+
+
+def read_distances(left: list[str | None], right: list[str | None]) -> np.ndarray:
+    """Hamming distances of all ``left`` and ``right`` reads; -1 marks an incomparable pair."""
+    out = np.full((len(left), len(right)), -1, np.int64)
+    a, b = _letters(left), _letters(right)
+    for length in {len(x) for x in a if x is not None} & {len(x) for x in b if x is not None}:
+        rows = [i for i, x in enumerate(a) if x is not None and len(x) == length]
+        cols = [j for j, x in enumerate(b) if x is not None and len(x) == length]
+        differ = np.full((len(rows), len(cols)), length, np.int64)
+        for at in range(0, length, STRIDE):
+            p = np.stack([a[i][at : at + STRIDE] for i in rows])
+            q = np.stack([b[j][at : at + STRIDE] for j in cols])
+            for letter in _LETTERS:
+                differ -= ((p == letter).astype(np.float32) @ (q == letter).astype(np.float32).T).astype(np.int64)
+        out[np.ix_(rows, cols)] = differ
+    return out
+
+
+def _block_pairs(left: DataFrame, right: DataFrame, block_reads: int) -> PandasCogroupedOps:
+    """Deal the distinct rows of both sides into blocks and group every pair of blocks."""
+
+    def blocks(side: DataFrame) -> int:
+        n, bases = side.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("seq")), F.lit(0))).first()
+        return max(1, -(-n // block_reads), -(-bases // BLOCK_BASES))
+
+    def dealt(side: DataFrame, mine: int, others: int, cell) -> DataFrame:
+        block = F.pmod(F.xxhash64(*side.columns), F.lit(mine))
+        return side.withColumn("_block", block).withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).select(
+            cell(F.col("_block"), F.col("_other")).alias("_cell"), *side.columns
+        )
+
+    ship_package(left.sparkSession)
+    n, m = blocks(left), blocks(right)
+    rows = dealt(left, n, m, lambda mine, other: mine * m + other)
+    columns = dealt(right, m, n, lambda mine, other: other * m + mine)
+    return rows.groupBy("_cell").cogroup(columns.groupBy("_cell"))
+
+
+def all_pair_distances(samples: DataFrame, refs: DataFrame, block_reads: int = BLOCK_READS // 2) -> DataFrame:
     """``(sample_id, ref_id, ref_class, distance)`` for every sample and reference.
 
-    Every pair is part of the result, so each sample is scored against the
-    whole reference panel; the panel's size is checked before it is
-    broadcast, and batches of samples are compared with NumPy.
+    The listing of all pairs is what is asked for, so its size is the product
+    of both sides. The distance of an incomparable pair is null.
     """
-    panel = _small_panel(refs)
-    if panel is None:
-        raise ValueError("reference panel is too large for an all-pairs listing")
-    ship_package(samples.sparkSession)
-    bp = samples.sparkSession.sparkContext.broadcast(panel)
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        p = bp.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            flat = p.distances(list(pdf["seq"])).ravel()
-            dist = pd.array(flat, dtype="Int32")
-            dist[flat < 0] = pd.NA
-            yield pd.DataFrame(
-                {
-                    "sample_id": np.repeat(pdf["seq_id"].to_numpy(), len(p.ids)),
-                    "ref_id": np.tile(np.array(p.ids, dtype=object), len(pdf)),
-                    "ref_class": np.tile(np.array(p.classes, dtype=object), len(pdf)),
-                    "distance": dist,
-                }
-            )
-
-    return samples.select("seq_id", "seq").mapInPandas(
-        pairs, "sample_id STRING, ref_id STRING, ref_class STRING, distance INT"
-    )
-
 
-def classify_reads(samples: DataFrame, refs: DataFrame, classes: tuple[str, str] = ("Clean", "Bacteria")) -> DataFrame:
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        flat = read_distances(list(left["seq"]), list(right["seq"])).ravel()
+        distance = pd.array(flat, dtype="Int32")
+        distance[flat < 0] = pd.NA
+        of_left = lambda c: np.repeat(left[c].to_numpy(), len(right))
+        of_right = lambda c: np.tile(right[c].to_numpy(), len(left))
+        return pd.DataFrame({
+            "sample_id": of_left("seq_id"), "ref_id": of_right("seq_id"), "ref_class": of_right("ref_class"),
+            "distance": distance, "copies": of_left("copies") * of_right("copies"),
+        })
+
+    copies = F.count(F.lit(1)).alias("copies")
+    pairs = _block_pairs(
+        samples.groupBy("seq_id", "seq").agg(copies), refs.groupBy("seq_id", "ref_class", "seq").agg(copies), block_reads
+    ).applyInPandas(compare, "sample_id STRING, ref_id STRING, ref_class STRING, distance INT, copies LONG")
+    each = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
+    return pairs.withColumn("_copy", each).drop("_copy", "copies")
+
+
+def classify_reads(
+    samples: DataFrame, refs: DataFrame, classes: tuple[str, str] = ("Clean", "Bacteria"), block_reads: int = BLOCK_READS
+) -> DataFrame:
     """``(sample_id, verdict)``: the class of the nearest references.
 
     For each class, ``m`` is the smallest distance to its references (infinite
@@ -147,75 +104,37 @@ def classify_reads(samples: DataFrame, refs: DataFrame, classes: tuple[str, str]
     with more references at that distance wins (at infinity: more
     incomparable references); otherwise ``Not Sure``.
     """
-    first, second = classes
-    panel = _small_panel(refs)
-    if panel is not None:
-        ship_package(samples.sparkSession)
-        bp = samples.sparkSession.sparkContext.broadcast(panel)
-
-        def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            p = bp.value
-            for pdf in batches:
-                if not pdf.empty:
-                    yield pd.DataFrame({"sample_id": pdf["seq_id"], "verdict": p.verdicts(list(pdf["seq"]), first, second)})
-
-        return samples.select("seq_id", "seq").mapInPandas(assign, "sample_id STRING, verdict STRING")
-    return _classify_by_join(samples, refs, first, second)
 
-
-def _classify_by_join(
-    samples: DataFrame, refs: DataFrame, first: str, second: str, salts: int = 64
-) -> DataFrame:
-    """Shuffle-join path for reference panels too large to broadcast.
-
-    Nearly all reads share one length, so the join key is salted: samples
-    spread over ``salts`` buckets by a hash of their id and every reference is
-    copied to each bucket.
-    """
-    totals = refs.groupBy("ref_class").agg(F.count(F.lit(1)).alias("n_class"))
-    s = samples.select(F.col("seq_id").alias("sample_id"), F.col("seq").alias("s_seq"))
-    valid_s = (
-        s.where(is_acgt(F.col("s_seq")))
-        .withColumn("len", F.length("s_seq"))
-        .withColumn("salt", F.pmod(F.xxhash64("sample_id"), F.lit(salts)))
-    )
-    valid_r = refs.where(is_acgt(F.col("seq"))).select(
-        "ref_class", F.col("seq").alias("r_seq"), F.length("seq").alias("len"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("salt"),
-    )
-    per_distance = (
-        valid_s.join(valid_r, ["len", "salt"])
-        .select("sample_id", "ref_class", hamming(F.col("s_seq"), F.col("r_seq")).alias("d"))
-        .groupBy("sample_id", "ref_class", "d")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    per_class = per_distance.groupBy("sample_id", "ref_class").agg(
-        F.min("d").alias("m"), F.min_by("c", "d").alias("at_m"), F.sum("c").alias("n_finite")
+    def nearest(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        distances = read_distances(list(left["seq"]), list(right["seq"]))
+        found = []
+        for name in classes:
+            of_class = (right["ref_class"] == name).to_numpy()
+            if len(left) and of_class.any():
+                d = distances[:, of_class]
+                d = np.where(d < 0, np.iinfo(np.int64).max, d)
+                m = d.min(axis=1)
+                n = (d == m[:, None]) @ right["copies"].to_numpy()[of_class]
+                found += [(s, name, x, k) for s, x, k in zip(left["seq"], m, n) if x < np.iinfo(np.int64).max]
+        return pd.DataFrame(found, columns=["seq", "ref_class", "distance", "n"])
+
+    panel = refs.where(F.col("ref_class").isin(*classes)).groupBy("ref_class", "seq").agg(F.count(F.lit(1)).alias("copies"))
+    near = _block_pairs(samples.select("seq").distinct(), panel, block_reads).applyInPandas(
+        nearest, "seq STRING, ref_class STRING, distance LONG, n LONG"
     )
+    per_distance = near.groupBy("seq", "ref_class", "distance").agg(F.sum("n").alias("n"))
+    best = lambda name: F.min(F.when(F.col("ref_class") == name, F.struct("distance", "n")))
+    per_read = per_distance.groupBy("seq").agg(best(classes[0]).alias("a"), best(classes[1]).alias("b"))
+    sizes = {r["ref_class"]: r["n"] for r in panel.groupBy("ref_class").agg(F.sum("copies").alias("n")).collect()}
 
-    def side(cls: str, tag: str) -> DataFrame:
-        t = totals.where(F.col("ref_class") == cls).select(F.col("n_class").alias(f"n_{tag}"))
-        p = per_class.where(F.col("ref_class") == cls).select(
-            "sample_id", F.col("m").alias(f"m_{tag}"), F.col("at_m").alias(f"c_{tag}"),
-            F.col("n_finite").alias(f"f_{tag}"),
-        )
-        return p, t
-
-    p1, t1 = side(first, "a")
-    p2, t2 = side(second, "b")
-    n_a = t1.select(F.coalesce(F.max("n_a"), F.lit(0))).scalar()
-    n_b = t2.select(F.coalesce(F.max("n_b"), F.lit(0))).scalar()
-    joined = s.select("sample_id").join(p1, "sample_id", "left").join(p2, "sample_id", "left")
-    # Count at the minimum; at infinity it is the number of incomparable refs.
-    c_a = F.when(F.col("m_a").isNotNull(), F.col("c_a")).otherwise(n_a - F.coalesce("f_a", F.lit(0)))
-    c_b = F.when(F.col("m_b").isNotNull(), F.col("c_b")).otherwise(n_b - F.coalesce("f_b", F.lit(0)))
-    a_closer = F.col("m_a").isNotNull() & (F.col("m_b").isNull() | (F.col("m_a") < F.col("m_b")))
-    b_closer = F.col("m_b").isNotNull() & (F.col("m_a").isNull() | (F.col("m_b") < F.col("m_a")))
+    def side(column: str, name: str) -> tuple[Column, Column]:
+        """The least distance to a class and the number of references there."""
+        return F.coalesce(F.col(column)["distance"], F.lit(2**63 - 1)), F.coalesce(F.col(column)["n"], F.lit(sizes.get(name, 0)))
+
+    (m_a, n_a), (m_b, n_b) = side("a", classes[0]), side("b", classes[1])
     verdict = (
-        F.when(a_closer, F.lit(first))
-        .when(b_closer, F.lit(second))
-        .when(c_a > c_b, F.lit(first))
-        .when(c_b > c_a, F.lit(second))
-        .otherwise(F.lit("Not Sure"))
+        F.when((m_a < m_b) | ((m_a == m_b) & (n_a > n_b)), classes[0])
+        .when((m_b < m_a) | (n_b > n_a), classes[1])
+        .otherwise("Not Sure")
     )
-    return joined.select("sample_id", verdict.alias("verdict"))
+    return samples.select(F.col("seq_id").alias("sample_id"), "seq").join(per_read, "seq", "left").select("sample_id", verdict.alias("verdict"))

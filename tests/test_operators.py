@@ -11,7 +11,7 @@ from bramble.functions.text import tokenize
 from bramble.operators import graph, neighbors, relational, tensor
 from bramble.operators.charmodels import char_codes, encode_lines, one_hot_indices
 from bramble.operators.ordering import with_positions
-from bramble.operators.sequence import classify_reads
+from bramble.operators.sequence import all_pair_distances, classify_reads
 from bramble.operators.versions import latest_per_key
 from bramble.plans.tagged import binary_metrics
 from bramble.sources.lines import parse_bare_docs, parse_closed_docs, parse_fasta
@@ -295,22 +295,36 @@ def test_logistic_loss_is_finite_for_large_margins(spark):
     assert np.all(np.isfinite(grad))
 
 
-def test_classify_reads_join_path_agrees_with_panel_path(spark):
-    from bramble.operators.sequence import _classify_by_join
-
-    refs = spark.createDataFrame(
-        [("c1", "Clean", "AAAA"), ("b1", "Bacteria", "AAAT"), ("b2", "Bacteria", "AATT"), ("c2", "Clean", "AAAT"),
-         ("c3", "Clean", "AAA")],
-        "seq_id STRING, ref_class STRING, seq STRING",
-    )
-    samples = spark.createDataFrame(
-        [("s1", "AAAA"), ("s2", "AAAT"), ("s3", "NNNN"), ("s4", "TTTT"), ("s5", "AAC"), ("s6", "")],
-        "seq_id STRING, seq STRING",
-    )
-    panel = dict(rows(classify_reads(samples, refs), "sample_id", "verdict"))
-    joined = dict(rows(_classify_by_join(samples, refs, "Clean", "Bacteria"), "sample_id", "verdict"))
-    assert panel == joined
-    assert panel["s5"] == "Clean" and panel["s6"] == "Clean"
+@pytest.mark.parametrize("block_reads", [1, 3, 1024])
+def test_reads_in_blocks_agree_with_comparing_each_pair(spark, block_reads):
+    from collections import Counter
+
+    # reads made up for the test: ties, copies, other lengths, odd letters, empty and null
+    ref_rows = [("c1", "Clean", "AAAA"), ("b1", "Bacteria", "AAAT"), ("b2", "Bacteria", "AATT"), ("c2", "Clean", "AAAT"),
+                ("c3", "Clean", "AAA"), ("c3", "Clean", "AAA"), ("b3", "Bacteria", None), ("b4", "Bacteria", "GGGGG" * 500)]
+    sample_rows = [("s1", "AAAA"), ("s2", "AAAT"), ("s3", "NNNN"), ("s4", "TTTT"), ("s5", "AAC"), ("s6", ""), ("s7", None),
+                   ("s8", "AATT"), ("s8", "AATT"), ("s9", "GGGGC" * 500), ("s10", "\u00c4AA")]
+    refs = spark.createDataFrame(ref_rows, "seq_id STRING, ref_class STRING, seq STRING")
+    samples = spark.createDataFrame(sample_rows, "seq_id STRING, seq STRING")
+
+    def distance(a, b):
+        if a is None or b is None or len(a) != len(b) or set(a + b) - set("ACGT"):
+            return None
+        return sum(x != y for x, y in zip(a, b))
+
+    def verdict(seq):
+        keys = []
+        for name in ("Clean", "Bacteria"):
+            found = [distance(seq, r) for _, c, r in ref_rows if c == name]
+            found = [math.inf if d is None else d for d in found]
+            keys.append((min(found), -found.count(min(found))))
+        return "Not Sure" if keys[0] == keys[1] else "Clean" if keys[0] < keys[1] else "Bacteria"
+
+    got = Counter(map(tuple, all_pair_distances(samples, refs, block_reads).collect()))
+    assert got == Counter((i, j, c, distance(a, b)) for i, a in sample_rows for j, c, b in ref_rows)
+    got = Counter(map(tuple, classify_reads(samples, refs, block_reads=block_reads).collect()))
+    assert got == Counter((i, verdict(a)) for i, a in sample_rows)
+    assert classify_reads(samples, refs.limit(0), block_reads=block_reads).distinct().count() == 10
 
 
 def test_not_in_follows_sql_null_rules(spark):
