@@ -90,6 +90,30 @@ def test_predictions_metrics_and_false_positives_agree(spark, sf0001):
     assert [r["doc_id"] for r in fps] == [r["doc_id"] for r in want]
 
 
+def test_margins_and_top_terms_follow_from_the_fitted_weights(spark, sf0001):
+    model = tagged.saved_model(spark, sf0001).orderBy("idx").toPandas()
+    fitted = {r["idx"]: r["weight"] for r in tagged.fit_logistic(spark, sf0001).collect()}
+    assert np.allclose(model["weight"], [fitted[i] for i in model["idx"]], atol=1e-9)
+    place = {w: k for k, w in enumerate(model["word"])}
+    counts: dict = {}
+    for r in tagged.parse_tagged_docs(spark, sf0001).where("is_test").collect():
+        of_doc = counts.setdefault(r["doc_id"], np.zeros(len(place)))
+        for word in re.findall("[A-Za-z]+", r["text"]):
+            if word.lower() in place:
+                of_doc[place[word.lower()]] += 1
+    pred = tagged.logistic_predict(spark, sf0001).collect()
+    assert {r["doc_id"] for r in pred} == set(counts)
+    for r in pred:
+        n = counts[r["doc_id"]]
+        x = n / max(n.sum(), 1) * model["idf"].to_numpy()
+        want = ((x - model["mean"]) / model["std"] * model["weight"]).sum()
+        assert r["margin"] == pytest.approx(want, abs=1e-8)
+    top = tagged.top_weighted_terms(spark, sf0001, k=20).orderBy("rank").collect()
+    order = sorted(range(len(model)), key=lambda i: (-float(f"{model['weight'][i]:.8e}"), model["idx"][i]))[:20]
+    assert [r["rank"] for r in top] == list(range(1, 21))
+    assert [r["word"] for r in top] == [model["word"][i] for i in order]
+
+
 def test_newton_fit_is_a_stationary_point(spark, sf001):
     s, y, _, _ = _dense_training(sf001)
     got = tagged.fit_logistic_newton(spark, sf001).orderBy("idx").collect()

@@ -235,6 +235,52 @@ def test_char_codes_and_padding(spark):
     assert empty.first()["c"] == []
 
 
+@pytest.mark.parametrize("cell", ["rnn", "skip_rnn", "lstm"])
+def test_recurrent_scores_match_a_step_by_step_run(spark, cell):
+    from bramble.operators.charmodels import multiclass_metrics, score_lines
+
+    hidden, classes, steps = 3, 4, 30
+    random = np.random.default_rng(5)
+    w = {
+        "W": random.normal(size=(256 + hidden * (2 if cell == "skip_rnn" else 1), hidden * (4 if cell == "lstm" else 1))) / 2,
+        "W2": random.normal(size=(hidden, classes)), "b2": random.normal(size=(1, classes)),
+    }
+    w["b"] = random.normal(size=(1, w["W"].shape[1]))
+    lines = [(f"d{i}", i % classes, [-1] * i + random.integers(0, 256, steps - i).tolist()) for i in range(6)]
+    table = [(name, i, row.tolist()) for name, m in w.items() for i, row in enumerate(m)]
+    scored = score_lines(
+        spark.createDataFrame(lines, "doc_id STRING, class INT, codes ARRAY<INT>"),
+        spark.createDataFrame(table, "name STRING, row INT, vec ARRAY<DOUBLE>"), cell,
+    )
+    got = {r["doc_id"]: r for r in scored.collect()}
+
+    def sigmoid(v):
+        return 1 / (1 + np.exp(-v))
+
+    losses, hits = [], 0
+    for doc, label, codes in lines:
+        states, memory = [np.zeros(hidden)], np.zeros(hidden)
+        for t, code in enumerate(codes):
+            letter = np.array([float(k == code) for k in range(256)])
+            inputs = [letter, states[-1]]
+            if cell == "skip_rnn":
+                inputs.append(states[t - 10] if t >= 11 else np.zeros(hidden))
+            gates = np.concatenate(inputs) @ w["W"] + w["b"][0]
+            if cell == "lstm":
+                let_in, new, forget, let_out = gates.reshape(4, hidden)
+                memory = memory * sigmoid(forget + 0.8) + sigmoid(let_in) * np.tanh(new)
+                states.append(np.tanh(memory) * sigmoid(let_out))
+            else:
+                states.append(np.tanh(gates))
+        p = np.exp(states[-1] @ w["W2"] + w["b2"][0])
+        p /= p.sum()
+        assert np.allclose(got[doc]["probs"], p, atol=1e-12) and got[doc]["predicted"] == p.argmax()
+        losses.append(-math.log(p[label]))
+        hits += p.argmax() == label
+    m = multiclass_metrics(scored).first()
+    assert m["accuracy"] == pytest.approx(hits / len(lines)) and m["cross_entropy"] == pytest.approx(np.mean(losses))
+
+
 def test_bare_doc_parser(spark):
     # made-up corpus lines
     lines = spark.createDataFrame(
