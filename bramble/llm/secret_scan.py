@@ -119,7 +119,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
         cost = log10_guesses(m[1].rstrip(".,;:!?)"))
         start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:!?)"))
         varied = any(c.isdigit() for c in m[1]) and any(c.isalpha() for c in m[1])
-        if varied and cost >= MIN_LOG10_GUESSES and not any(s < end and start < e for s, e in taken):
+        # A pattern may end inside the value, which then counts as a whole.
+        if varied and cost >= MIN_LOG10_GUESSES and not any(s <= start and end <= e for s, e in taken):
             found.append(("context", start, end, cost))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
