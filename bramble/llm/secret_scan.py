@@ -38,7 +38,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CONTEXT = re.compile(
     r"""(?ai:pass(?:word|wd|phrase|code)|\bpwd|secret|token|credential|(?:api|access|private)[ _-]?key)"""
-    r"""(?ai:["']?[ \t]*(?:[:=]|=>|\bis\b|\bwas\b)[ \t]*)["'`]?([^\s"'`<>]{8,256})"""
+    r"""(?ai:["']?[ \t]*(?:[:=]|=>|\bis\b|\bwas\b)[ \t]*)["'`]?([^\s"'`<>]{8,})"""
 )
 
 MIN_LOG10_GUESSES = 10.0
@@ -69,13 +69,27 @@ def _character_cost(c: str) -> float:
     return math.log10(7) if c.islower() else math.log10(26) if c.isalpha() else math.log10(33)
 
 
+def _run_ends(holds: list[bool]) -> list[int]:
+    """For every place, the next one at or after it where ``holds`` is false."""
+    ends = [len(holds)] * (len(holds) + 1)
+    for i in range(len(holds) - 1, -1, -1):
+        ends[i] = ends[i + 1] if holds[i] else i
+    return ends
+
+
 def log10_guesses(value: str) -> float:
-    """Decimal logarithm of the guesses for the cheapest split of ``value``."""
+    """Decimal logarithm of the guesses for the cheapest split of ``value``.
+
+    Keyboard walks and repeats are located once, so the time grows with the
+    length of the value only.
+    """
     low = value.lower()
     plain = low.translate(_LEET)
     n = len(value)
     best = [0.0] + [math.inf] * n
     new_part = math.log10(2)
+    walks = _run_ends([low[i : i + 2] in _STEPS for i in range(n - 1)])
+    repeats = [(w, _run_ends([a == b for a, b in zip(value, value[w:])])) for w in (1, 2, 3, 4) if w < n]
 
     def offer(end: int, cost: float) -> None:
         best[end] = min(best[end], cost)
@@ -91,15 +105,13 @@ def log10_guesses(value: str) -> float:
                 offer(end, at + math.log10(rank + 1) + new_part * (1 + cased))
         if found := _DATE.match(value, i):
             offer(found.end(), at + math.log10(365 * 100 if found.end() - i > 4 else 100) + new_part)
-        end = i + 1
-        while end < n and low[end - 1 : end + 1] in _STEPS:
-            end += 1
+        end = walks[i] + 1
         if end - i >= 3:
             offer(end, at + math.log10(40 * (end - i)) + new_part)
-        for width in (1, 2, 3, 4):
-            end = i + width
-            while value[end : end + width] == value[i : i + width] and end + width <= n:
-                end += width
+        for width, same in repeats:
+            if i + width >= n:
+                break
+            end = i + width + (same[i] - i) // width * width
             if end - i >= max(3, 2 * width):
                 unit = sum(map(_character_cost, value[i : i + width]))
                 offer(end, at + unit + math.log10((end - i) // width) + new_part)
@@ -110,10 +122,10 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, log10_guesses)`` of one text, by start, then kind."""
     text = text or ""
     found = [
-        ("assign", m.start(), m.end(), log10_guesses(m[1][:256])) for m in ASSIGN.finditer(text) if len(m[1]) >= 6
+        ("assign", m.start(), m.end(), log10_guesses(m[1])) for m in ASSIGN.finditer(text) if len(m[1]) >= 6
     ]
-    found += [("access", m.start(), m.end(), log10_guesses(m[0][:256])) for m in ACCESS.finditer(text)]
-    found += [("hex", m.start(), m.end(), log10_guesses(m[0][:256])) for m in HEX.finditer(text)]
+    found += [("access", m.start(), m.end(), log10_guesses(m[0])) for m in ACCESS.finditer(text)]
+    found += [("hex", m.start(), m.end(), log10_guesses(m[0])) for m in HEX.finditer(text)]
     taken = sorted((s, e) for _, s, e, _ in found)
     for m in CONTEXT.finditer(text):
         cost = log10_guesses(m[1].rstrip(".,;:!?)"))
