@@ -27,8 +27,10 @@ from bramble.llm.common import let, materialize
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national", "ssn", "person")
-#: Characters before a span that the context labelers read.
+#: Characters before a span that the context labelers read. Earlier spans of its
+#: kind and what only joins a list do not count, so all of a list has one context.
 CONTEXT = 40
+_LIST_JOINT = r"^[\s,;/&|*-]*+(?:(?:and|or|und|oder|et|ou|y|o)\s++)?+$"
 _MARK = "\x01"
 
 GIVEN_NAMES = (
@@ -86,7 +88,9 @@ def _matches(text: Column, kind: str) -> Column:
         end = acc["at"] + F.length(part["value"])
         span = F.struct(acc["at"].alias("start"), end.alias("end"), part["value"].alias("value"), acc["last"].alias("before"))
         found = F.when((part["i"] % 2 == 1) & _sound(kind, part["value"]), F.concat(acc["found"], F.array(span))).otherwise(acc["found"])
-        return F.struct(end.alias("at"), F.right(part["value"], F.lit(CONTEXT)).alias("last"), found.alias("found"))
+        skipped = (part["i"] % 2 == 1) | part["value"].rlike(_LIST_JOINT)
+        read = F.right(F.concat(acc["last"], F.right(part["value"], F.lit(CONTEXT))), F.lit(CONTEXT))
+        return F.struct(end.alias("at"), F.when(skipped, acc["last"]).otherwise(read).alias("last"), found.alias("found"))
 
     def located(ps: Column) -> Column:
         start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("last"), nothing.alias("found"))
