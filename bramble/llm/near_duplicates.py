@@ -16,7 +16,8 @@ a probability of 0.0006, and less the more similar it is.
 
 Defined cases: documents of one to four words have one shingle, the whole
 text; null and empty texts are alone in their class; letter case is ignored;
-rows with a repeated id are judged by their own texts. An empty table gives an
+rows with a repeated id or none are judged by their own texts, and a class has
+a null id only if all its documents do. An empty table gives an
 empty result. Extra columns are ignored.
 """
 
@@ -175,7 +176,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_
     sketch = materialize(
         texts.mapInPandas(_sketch, f"doc_id {key}, text_hash long, set_id long, bands array<long>"), "shingle-sketch"
     )
-    first = F.min(F.struct("doc_id", "text_hash"))
+    # Rows with an id stand for their copies before rows without one.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
     sets = sketch.where("set_id is not null").groupBy("set_id").agg(
         first.alias("first"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")
     )
@@ -203,8 +205,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_
     members = groups.join(sizes, "group").withColumn("block", block).select("first", "set_id", "group", "copies", "block", F.explode(pairs).alias("p"), "blocks")
     members = members.select(F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash"), "set_id", "group", "copies", "block", cell.alias("cell"))
     wanted = members.groupBy("doc_id", "text_hash", "set_id", "group", "copies", "block").agg(F.collect_list("cell").alias("cells"))
+    # Copies without an id cannot be told apart, so one of them is fetched.
+    no_id = texts.where("doc_id is null").groupBy("doc_id", "text_hash").agg(F.first("text").alias("text"))
+    source = texts.where("doc_id is not null").select("doc_id", "text_hash", "text").unionByName(no_id).alias("t")
+    same = F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("t.text_hash") == F.col("w.text_hash"))
     located = (
-        texts.join(wanted.hint("shuffle_hash"), ["doc_id", "text_hash"])
+        source.join(wanted.alias("w").hint("shuffle_hash"), same)
         .select("text", "set_id", "group", "copies", "block", F.explode("cells").alias("cell"))
         .select("text", "set_id", "group", "copies", "block", "cell.g", "cell.a", "cell.b")
     )
