@@ -11,9 +11,9 @@ other common ones. They are escaped with a backslash behind their first
 character, which ``unescape`` takes back exactly.
 
 Defined cases: a null text or role is empty; repeated turns stay, ordered by
-role and text; turns without a conversation id form one conversation; turns
-after the last reply form an example without a trainable part. An empty table
-gives an empty result. Columns besides the four named ones are ignored.
+role and text; a turn without a conversation id is a conversation of its own;
+turns after the last reply form an example without a trainable part. An empty
+table gives an empty result. Columns besides the four named ones are ignored.
 """
 
 from __future__ import annotations
@@ -53,13 +53,13 @@ def render(
     pieces = (
         said.withColumn("body", body)
         .withColumn("piece", F.concat(F.lit(START), escape(F.col("role")), F.lit(SEP), F.col("body"), F.lit(END)))
-        .withColumn("end", F.sum(F.length("piece")).over(in_order))
-        .select(
-            "conv_id", "end", "piece",
-            F.when(F.col("role") == trained_role, F.length("body")).alias("trained"),
-        )
+        .withColumn("trained", F.when(F.col("role") == trained_role, F.length("body")))
     )
-    gathered = pieces.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("end", "piece", "trained"))).alias("p"))
+    placed = pieces.where("conv_id is not null").withColumn("end", F.sum(F.length("piece")).over(in_order))
+    gathered = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("end", "piece", "trained"))).alias("p"))
+    # Turns without a conversation stay where they are, however many there are.
+    alone = F.struct(F.length("piece").cast("long").alias("end"), "piece", "trained")
+    gathered = gathered.unionByName(pieces.where("conv_id is null").select("conv_id", F.array(alone).alias("p")))
     last = F.lit(len(END))
     replies = F.transform(
         F.filter("p", lambda x: x["trained"].isNotNull()),
@@ -105,7 +105,10 @@ def read_turns(text: Column) -> Column:
 
 
 def digest(examples: DataFrame) -> DataFrame:
-    """Per conversation, what its examples hold when read back."""
+    """Per conversation, what its examples hold when read back.
+
+    Every turn without a conversation id has a row of its own.
+    """
     loss = unescape(F.col("text").substr((F.col("loss_start") + 1).cast("int"), (F.col("loss_end") - F.col("loss_start")).cast("int")))
     turns = F.when(F.col("complete"), read_turns(F.col("text")))
     read = examples.select(
@@ -115,8 +118,12 @@ def digest(examples: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256).alias("turns_sha256"),
     )
     joined = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "loss"))), lambda x: x["loss"]), "")
-    return read.groupBy("conv_id").agg(
+    alone = read.where("conv_id is null").select(
+        "conv_id", "n_turns", "turns_sha256", F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"), F.col("chars").alias("formatted_chars"),
+    )
+    return read.where("conv_id is not null").groupBy("conv_id").agg(
         F.max("n_turns").alias("n_turns"), F.max("turns_sha256").alias("turns_sha256"),
         F.sum(F.length("loss")).cast("long").alias("loss_chars"), F.sha2(joined, 256).alias("loss_sha256"),
         F.sum("chars").cast("long").alias("formatted_chars"),
-    )
+    ).unionByName(alone)
