@@ -40,22 +40,19 @@ def get_spark(master: str = "local[*]", shuffle_partitions: int = 8, app_name: s
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+    if not root and not sc.getCheckpointDir():
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder (HDFS or object store); "
                 "iterative and streaming jobs keep their state there"
             )
-        root = tempfile.mkdtemp(prefix="bramble-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    # SparkContext needs the folder too for DataFrame.checkpoint().
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="bramble-"))
+    elif not sc.getCheckpointDir():  # DataFrame.checkpoint() needs the folder too
+        sc.setCheckpointDir(root)
+    # A running session does not accept the setting, but its context keeps the folder.
+    return (root or sc.getCheckpointDir()).rstrip("/")
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
