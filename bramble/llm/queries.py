@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bramble.llm import chat_format, line_dedup, mixing, near_duplicates, packing, personal_data, quality_classifier, quality_rules, secret_scan, toxicity, vector_tree
+from bramble.llm import chat_format, line_dedup, mixing, near_duplicates, packing, personal_data, quality_classifier, quality_rules, secret_scan, source_divergence, toxicity, vector_tree
 from bramble.llm.common import fold, materialize, words_of
 from bramble.llm.labels import labelled_sample
 from bramble.sources.tables import read_table
@@ -105,3 +105,8 @@ def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     kept = F.sha2(F.encode(F.coalesce("text", F.lit("")), "utf-8"), 256).alias("kept_sha256")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", kept)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source's words differ from other sources' and from its language's."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
