@@ -36,7 +36,8 @@ CACHED_WORDS = 600_000
 #: Pieces of one length that are ranked in one task.
 RANKED_TOGETHER = 200_000
 
-#: A word and the punctuation that follows it are encoded apart by the tokenizer.
+#: A word and the punctuation that follows it are encoded apart by the tokenizer
+#: if the word's normal form is all letters; a mark would join the punctuation.
 _WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^{-~]+)")
 
 
@@ -56,6 +57,12 @@ class _Encoder:
         self.recent: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
+    def _split(self, word: str) -> tuple[str, str] | None:
+        found = _WORD_AND_MARKS.fullmatch(word)
+        if found and (word.isascii() or self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str(found[1]).isalpha()):
+            return found.groups()
+        return None
+
     def _learn(self, words: list[str]) -> None:
         encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         self.recent.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(words, encoded))
@@ -69,7 +76,7 @@ class _Encoder:
         recent, older = self.recent, self.older
         if missing := {w for w in words if w not in recent}:
             recent.update((w, older[w]) for w in missing if w in older)
-            parts = {w: m.groups() for w in missing if w not in recent and (m := _WORD_AND_MARKS.fullmatch(w))}
+            parts = {w: p for w in missing if w not in recent and (p := self._split(w))}
             whole = {x for w in missing for x in parts.get(w, (w,)) if x not in recent}
             recent.update((w, older[w]) for w in whole if w in older)
             if new := [w for w in whole if w not in recent]:
