@@ -1,4 +1,4 @@
-"""Character-level line classification: sampling, encoding, training, scoring.
+"""Character-level line classification: sampling, encoding and scoring.
 
 Lines are encoded as code points below 256, left-padded with -1. Sampling
 with replacement maps hashed uniform draws onto per-class row positions by an
@@ -10,7 +10,6 @@ every task and each batch of lines is unrolled with NumPy.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,8 +21,6 @@ from bramble.operators.ordering import with_positions
 from bramble.session import ship_package
 
 ALPHABET = 256
-# First-layer weight changes travel in blocks of this many rows.
-BLOCK_ROWS = 512
 # A weights table above this many numbers is not broadcast for scoring.
 MAX_WEIGHTS = 50_000_000
 
@@ -115,146 +112,6 @@ def flatten_lines(encoded: DataFrame, length: int) -> DataFrame:
     )
 
 
-@dataclass
-class FeedForward:
-    """One hidden layer (tanh) and a softmax output over sparse one-hot input."""
-
-    w1: np.ndarray  # (size + 1) x hidden; the last row is a zero padding row
-    b1: np.ndarray
-    w2: np.ndarray
-    b2: np.ndarray
-
-    def hidden(self, idx: np.ndarray) -> np.ndarray:
-        return np.tanh(self.w1[idx].sum(axis=1) + self.b1)
-
-    def probs(self, idx: np.ndarray) -> np.ndarray:
-        return _softmax(self.hidden(idx) @ self.w2 + self.b2)
-
-
-def _index_matrix(indices: pd.Series, pad: int) -> np.ndarray:
-    width = max(1, max((len(a) for a in indices), default=1))
-    out = np.full((len(indices), width), pad, dtype=np.int64)
-    for i, a in enumerate(indices):
-        out[i, : len(a)] = a
-    return out
-
-
-def _sgd_epoch(m: FeedForward, idx: np.ndarray, y: np.ndarray, lr: float, batch: int, rng) -> None:
-    pad = m.w1.shape[0] - 1
-    order = rng.permutation(len(y))
-    for s in range(0, len(order), batch):
-        b = order[s : s + batch]
-        a = idx[b]
-        h = m.hidden(a)
-        g = _softmax(h @ m.w2 + m.b2)
-        g[np.arange(len(b)), y[b]] -= 1.0
-        g /= len(b)
-        gh = (g @ m.w2.T) * (1.0 - h * h)
-        m.w2 -= lr * (h.T @ g)
-        m.b2 -= lr * g.sum(axis=0)
-        m.b1 -= lr * gh.sum(axis=0)
-        np.add.at(m.w1, a.ravel(), np.repeat(-lr * gh, a.shape[1], axis=0).astype(m.w1.dtype))
-        m.w1[pad] = 0.0
-
-
-def fit_feedforward(
-    train: DataFrame, size: int, n_classes: int, hidden: int = 200,
-    epochs: int = 3, lr: float = 0.05, batch: int = 32, seed: int = 7,
-) -> FeedForward:
-    """Fit the network by data-parallel SGD with parameter averaging.
-
-    Each epoch the current weights (model-sized, float32) are broadcast; every
-    partition runs one SGD epoch over its own lines with NumPy and returns the
-    change of the first-layer rows it touched plus the small layers. The
-    changes are summed per row on the executors and averaged on the driver.
-    Memory per task is the model plus one partition's index arrays.
-    """
-    from pyspark.sql.functions import pandas_udf
-
-    ship_package(train.sparkSession)
-    sc = train.sparkSession.sparkContext
-    rng = np.random.default_rng(seed)
-    model = FeedForward(
-        w1=np.vstack([rng.normal(0, 0.01, (size, hidden)), np.zeros((1, hidden))]).astype(np.float32),
-        b1=np.zeros(hidden),
-        w2=rng.normal(0, 0.1, (hidden, n_classes)),
-        b2=np.zeros(n_classes),
-    )
-    data = train.select("indices", F.col("class").cast("int").alias("y")).cache()
-    n_parts = data.rdd.getNumPartitions()
-
-    @pandas_udf("binary")
-    def add_blocks(chunks: pd.Series) -> bytes:
-        total = None
-        for c in chunks:
-            v = np.frombuffer(c, dtype=np.float32)
-            total = v.copy() if total is None else total + v
-        return total.tobytes()
-
-    for epoch in range(epochs):
-        bm = sc.broadcast(model)
-
-        def local_epoch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            base = bm.value
-            frames = [pdf for pdf in batches if not pdf.empty]
-            if not frames:
-                return
-            pdf = pd.concat(frames)
-            m = FeedForward(base.w1.copy(), base.b1.copy(), base.w2.copy(), base.b2.copy())
-            idx = _index_matrix(pdf["indices"], m.w1.shape[0] - 1)
-            _sgd_epoch(m, idx, pdf["y"].to_numpy(), lr, batch, np.random.default_rng(seed + epoch))
-            touched = np.unique(idx // BLOCK_ROWS)
-            pad_block = (m.w1.shape[0] - 1) // BLOCK_ROWS
-            rows, blobs = [], []
-            for b in touched:
-                lo, hi = int(b) * BLOCK_ROWS, min((int(b) + 1) * BLOCK_ROWS, m.w1.shape[0] - 1)
-                if lo >= hi and b == pad_block:
-                    continue
-                rows.append(int(b))
-                blobs.append((m.w1[lo:hi] - base.w1[lo:hi]).astype(np.float32).tobytes())
-            for tag, after, before in ((-1, m.b1, base.b1), (-2, m.w2, base.w2), (-3, m.b2, base.b2)):
-                rows.append(tag)
-                blobs.append((after - before).astype(np.float32).ravel().tobytes())
-            yield pd.DataFrame({"block": rows, "delta": blobs})
-
-        sums = (
-            data.mapInPandas(local_epoch, "block INT, delta BINARY")
-            .groupBy("block")
-            .agg(add_blocks("delta").alias("delta"))
-            .toLocalIterator()
-        )
-        for r in sums:  # one row per block of the model: model-sized
-            v = np.frombuffer(r["delta"], dtype=np.float32).astype(np.float64) / n_parts
-            if r["block"] == -1:
-                model.b1 += v
-            elif r["block"] == -2:
-                model.w2 += v.reshape(model.w2.shape)
-            elif r["block"] == -3:
-                model.b2 += v
-            else:
-                lo = r["block"] * BLOCK_ROWS
-                model.w1[lo : lo + len(v) // hidden] += v.reshape(-1, hidden).astype(np.float32)
-        bm.unpersist()
-    data.unpersist()
-    return model
-
-
-def predict_feedforward(lines: DataFrame, model: FeedForward) -> DataFrame:
-    """``(doc_id, class, predicted)`` with the first most probable class."""
-    ship_package(lines.sparkSession)
-    bm = lines.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = bm.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            p = m.probs(_index_matrix(pdf["indices"], m.w1.shape[0] - 1))
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "class": pdf["class"], "predicted": p.argmax(axis=1).astype(np.int32)})
-
-    return lines.select("doc_id", "class", "indices").mapInPandas(score, "doc_id STRING, class INT, predicted INT")
-
-
 # ---------------------------------------------------------------------------
 # Recurrent scoring.
 
@@ -270,7 +127,7 @@ def weights_from_table(table: DataFrame) -> dict[str, np.ndarray]:
     return {k: np.asarray(v, dtype=np.float64) for k, v in out.items()}
 
 
-def _softmax(z: np.ndarray) -> np.ndarray:
+def softmax(z: np.ndarray) -> np.ndarray:
     z = z - z.max(axis=1, keepdims=True)
     e = np.exp(z)
     return e / e.sum(axis=1, keepdims=True)
@@ -334,7 +191,7 @@ def score_lines(encoded: DataFrame, weights: DataFrame, cell: str = "rnn") -> Da
                 continue
             codes = np.vstack([np.asarray(c, dtype=np.int64) for c in pdf["codes"]])
             h = unroll(codes, ww, cell)
-            probs = _softmax(h @ ww["W2"] + ww["b2"].reshape(-1))
+            probs = softmax(h @ ww["W2"] + ww["b2"].reshape(-1))
             yield pd.DataFrame(
                 {
                     "doc_id": pdf["doc_id"],

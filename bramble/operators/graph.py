@@ -119,12 +119,17 @@ def pagerank(
     Stops after the first round whose total absolute change is below ``tol``
     (or after ``max_iter`` rounds) and returns that round's ranks.
     """
+    return pagerank_with_rounds(nodes, edges, damping, tol, max_iter)[0]
+
+
+def pagerank_with_rounds(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 0.01, max_iter: int = 100
+) -> tuple[DataFrame, int, float]:
+    """The ranks of :func:`pagerank`, the number of rounds and the last total change."""
     ids = nodes.select("id").distinct()
     n = ids.count()
-    if n == 0:
-        return ids.select("id", F.lit(1.0).alias("rank")).limit(0)
-    if n == 1:
-        return ids.select("id", F.lit(1.0).alias("rank"))
+    if n <= 1:
+        return ids.select("id", F.lit(1.0).alias("rank")), n, 0.0
     outd = out_degree(edges)
     shares = cut_lineage(
         edges.join(outd.select(F.col("id").alias("src"), "out_degree"), "src").select(
@@ -161,5 +166,62 @@ def pagerank(
         if change < tol:
             log.info("pagerank converged after %d rounds", it)
             break
-    return state.select("id", "rank")
+    return state.select("id", "rank"), it, change
+
+
+def undirected_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(u, v)`` with ``u < v``: each pair of different known nodes that an edge joins, once."""
+    e = known_edges(nodes, edges).where(F.col("src") != F.col("dst"))
+    return e.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
 
+
+def clustering(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, degree, triangles, clustering)`` of every node, edges taken as undirected.
+
+    Every edge is pointed from its end of lower degree to the other. A node then
+    has at most ``sqrt(2 * edges)`` outgoing edges, hubs included, and each
+    triangle is found once, from its lowest corner: pairs of that corner's
+    outgoing edges are joined with the edge that closes them.
+    """
+    pairs = cut_lineage(undirected_edges(nodes, edges))
+    ends = pairs.select(F.explode(F.array("u", "v")).alias("id"))
+    degrees = cut_lineage(ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree")))
+    rank = lambda end: degrees.select(F.col("id").alias(end), F.struct("degree", F.col("id").alias("node")).alias(f"{end}_rank"))
+    ranked = pairs.join(rank("u"), "u").join(rank("v"), "v")
+    low, high = F.least("u_rank", "v_rank"), F.greatest("u_rank", "v_rank")
+    pointed = cut_lineage(ranked.select(low["node"].alias("low"), high["node"].alias("high")))
+    other = pointed.select("low", F.col("high").alias("third"))
+    open_ = pointed.join(other, "low").where(F.col("high") < F.col("third"))
+    closed = open_.join(pairs.select(F.col("u").alias("high"), F.col("v").alias("third")), ["high", "third"])
+    corners = closed.select(F.explode(F.array("low", "high", "third")).alias("id"))
+    counts = corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    known = nodes.select("id").distinct().join(degrees, "id", "left").join(counts, "id", "left").fillna(0, ["degree", "triangles"])
+    possible = F.col("degree") * (F.col("degree") - 1) / 2
+    return known.select("id", "degree", "triangles", F.when(F.col("degree") > 1, F.col("triangles") / possible).alias("clustering"))
+
+
+def shortest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, steps, previous)``: shortest ways from the node with most neighbours.
+
+    ``previous`` is the smallest neighbour one step nearer to the start; both are
+    NULL for nodes that cannot be reached. Each round moves the frontier on by
+    one step and joins only its own edges.
+    """
+    pairs = undirected_edges(nodes, edges)
+    both = cut_lineage(pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))))
+    known = nodes.select("id").distinct()
+    start = both.groupBy(F.col("u").alias("id")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "id").first()
+    start = start or known.orderBy("id").first()
+    if start is None:
+        return known.select("id", F.lit(None).cast("int").alias("steps"), F.col("id").alias("previous"))
+    frontier = cut_lineage(
+        known.where(F.col("id") == start["id"]).select("id", F.lit(0).alias("steps"), F.lit(None).cast("long").alias("previous"))
+    )
+    reached, steps = frontier, 0
+    while not frontier.isEmpty():
+        steps += 1
+        found = both.join(frontier.select(F.col("id").alias("u")), "u").groupBy(F.col("v").alias("id")).agg(F.min("u").alias("previous"))
+        frontier = cut_lineage(found.join(reached, "id", "left_anti").select("id", F.lit(steps).alias("steps"), "previous"))
+        reached = cut_lineage(reached.unionByName(frontier))
+    log.info("all reachable nodes found after %d steps", steps - 1)
+    return known.join(reached, "id", "left").select("id", "steps", "previous")

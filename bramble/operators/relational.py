@@ -8,7 +8,7 @@ as scalar subqueries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bramble.operators.ordering import with_positions
@@ -109,3 +109,41 @@ def dangling_references(child: DataFrame, col: str, parent: DataFrame, parent_co
         .join(keys, col, "left_anti")
         .select(F.lit(check).alias("check"), F.col(col).cast("string").alias("value"), "n")
     )
+
+
+def plain_form(name: Column) -> Column:
+    """A name in lower case, without white space around it and with single spaces inside."""
+    return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
+
+
+def name_repairs(names: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``(name, repaired)`` for the ``names(name)`` that one catalogue name explains.
+
+    Names in ``catalogue(name)`` need no repair. Others are looked up by their
+    plain form and, if nothing has it, once more without a final "s". A name that
+    several catalogue names could explain is left alone.
+    """
+    known = catalogue.where(F.col("name").isNotNull()).select("name").distinct()
+    forms = known.groupBy(plain_form(F.col("name")).alias("form")).agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("found"))
+    unknown = names.where(F.col("name").isNotNull()).select("name").distinct().join(known, "name", "left_anti")
+    asked = unknown.withColumn("form", plain_form(F.col("name"))).withColumn("short", F.regexp_extract("form", "(?s)^(.*)s$", 1))
+    whole = forms.select("form", F.col("n").alias("n1"), F.col("found").alias("found1"))
+    short = forms.select(F.col("form").alias("short"), F.col("n").alias("n2"), F.col("found").alias("found2"))
+    # Without a final "s" the second form must match nothing.
+    asked = asked.withColumn("short", F.when(F.col("form").endswith("s"), F.col("short")))
+    tried = asked.join(whole, "form", "left").join(short, "short", "left")
+    repaired = F.when(F.col("n1").isNull(), F.when(F.col("n2") == 1, F.col("found2"))).when(F.col("n1") == 1, F.col("found1"))
+    return tried.select("name", repaired.alias("repaired")).where(F.col("repaired").isNotNull())
+
+
+def missing_pairs(groups: DataFrame, members: DataFrame, present: DataFrame) -> DataFrame:
+    """``(group, member)``: the pairs of a known group and member that ``present`` lacks.
+
+    The members, one catalogue, travel as an array; each group takes away what it
+    has, so no pair is built that is not part of the result. NULLs match nothing.
+    """
+    whole = members.where(F.col("member").isNotNull()).agg(F.sort_array(F.collect_set("member")).alias("all"))
+    own = present.groupBy("group").agg(F.collect_set("member").alias("own"))
+    asked = groups.where(F.col("group").isNotNull()).select("group").distinct().join(own, "group", "left")
+    rest = F.array_except(whole.scalar(), F.coalesce("own", F.array().cast("array<string>")))
+    return asked.select("group", F.explode(rest).alias("member"))

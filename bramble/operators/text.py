@@ -151,3 +151,16 @@ class TfidfModel:
     def training_features(self) -> DataFrame:
         """TF-IDF of the fitting documents, from the bag kept by ``fit``."""
         return tfidf(term_frequency(term_counts(self.train_bag, self.vocab)), self.idf)
+
+
+def site_vocabularies(docs: DataFrame, size: int = 20000) -> DataFrame:
+    """``(url, idx, word, n)``: the ``size`` most frequent words of every site, from ``docs(url, body)``.
+
+    Words are counted before a site's words meet, and each task passes on at most
+    ``size`` of them, so a site that holds most of the text is no heavier than
+    its dictionary.
+    """
+    counts = docs.select("url", F.explode(tokenize("body")).alias("word")).groupBy("url", "word").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("url").orderBy(F.desc("n"), "word")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
+    return ranked.select("url", (F.col("rank") - 1).alias("idx"), "word", "n")

@@ -1,10 +1,10 @@
-"""Row versions: keep the latest version of each key."""
+"""Row versions: the latest of each key, and the history of all of them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,23 @@ def latest_per_key(df: DataFrame, key: str, order_col: str, columns: Sequence[st
         .agg(F.max_by(F.struct(*kept), F.col(order_col)).alias("_row"))
         .select(key, *[F.col(f"_row.{c}").alias(c) for c in kept])
     )
+
+
+def version_history(df: DataFrame, key: str, order_col: str, columns: Sequence[str]) -> DataFrame:
+    """Every distinct version of each key, with the time span in which it was valid.
+
+    ``version`` counts from 1; ``valid_to`` is NULL for the last one; ``changed``
+    names the ``columns`` that differ from the version before, NULL for the
+    first. Copies collapse before the rows of a key meet.
+    """
+    rows = df.select(key, order_col, *columns).distinct()
+    versions = Window.partitionBy(key).orderBy(order_col)
+    before = F.lag(F.struct(*columns)).over(versions)
+    marked = rows.select(
+        "*", F.row_number().over(versions).alias("version"), F.lead(order_col).over(versions).alias("valid_to"), before.alias("_before")
+    )
+    differs = [F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in columns]
+    return marked.select(
+        key, "version", *columns, F.col(order_col).alias("valid_from"), "valid_to",
+        F.when(F.col("version") > 1, F.concat_ws(",", *differs)).alias("changed"),
+    )

@@ -1,4 +1,4 @@
-"""Character-level topic models over the news corpus.
+"""Character encodings of the news corpus for line classifiers.
 
 Each document's text is a labelled line; its class is the position of its
 label among the sorted labels.
@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bramble.operators.iterate import materialize
 from bramble.operators import charmodels as cm
-from bramble.plans.news import held_out, news_docs
+from bramble.plans.news import news_docs
 
 MAX_LEN = 400
 
@@ -41,17 +40,6 @@ def flatten_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cm.flatten_lines(encoded, length)
 
 
-def fit_char_feedforward(spark: SparkSession, tables_dir: str, hidden: int = 200) -> DataFrame:
-    """Fit on training lines; predicted class of every held-out line."""
-    encoded, length = encoded_lines(spark, tables_dir)
-    flat = materialize(cm.flatten_lines(encoded, length), "one-hot")
-    n_classes = flat.agg(F.max("class")).first()[0] + 1
-    train = flat.where(~held_out())
-    test = flat.where(held_out())
-    model = cm.fit_feedforward(train, cm.ALPHABET * length, n_classes, hidden)
-    return cm.predict_feedforward(test, model)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

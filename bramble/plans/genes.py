@@ -65,6 +65,23 @@ def top_ranked_genes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     return top.join(genes, "id").select(F.col("position").cast("int"), "id", "symbol", "rank")
 
 
+def gene_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How tightly each gene's partners interact with each other."""
+    return g.clustering(*_graph(spark, tables_dir))
+
+
+def gene_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortest routes from the best-connected gene to every other gene."""
+    return g.shortest_paths(*_graph(spark, tables_dir))
+
+
+def pagerank_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How PageRank ended: its number of rounds and the total change in the last one."""
+    genes, edges = _graph(spark, tables_dir)
+    _, rounds, change = g.pagerank_with_rounds(genes, g.known_edges(genes, edges))
+    return spark.createDataFrame([(rounds, float(change))] if rounds else [], "rounds INT, total_change DOUBLE")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -103,3 +120,25 @@ WITH e AS ({_KNOWN_EDGES_SQL}) SELECT src AS id, count(*) AS out_degree FROM e G
 SINK_GENES_SQL = f"""
 WITH e AS ({_KNOWN_EDGES_SQL}) SELECT id, symbol FROM genes WHERE id NOT IN (SELECT src FROM e)
 """
+
+_NEIGHBOURS_SQL = f"""
+SELECT DISTINCT a, b FROM (SELECT src AS a, dst AS b FROM ({_KNOWN_EDGES_SQL}) UNION ALL SELECT dst, src FROM ({_KNOWN_EDGES_SQL})) WHERE a <> b
+"""
+
+GENE_CLUSTERING_SQL = f"""
+WITH n AS MATERIALIZED ({_NEIGHBOURS_SQL}),
+d AS (SELECT a AS id, count(*) AS degree FROM n GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS triangles FROM n x JOIN n y ON y.a = x.b JOIN n z ON z.a = y.b AND z.b = x.a WHERE x.b < y.b GROUP BY x.a)
+SELECT id, coalesce(degree, 0) AS degree, coalesce(triangles, 0) AS triangles,
+       CASE WHEN degree > 1 THEN coalesce(triangles, 0) / (degree * (degree - 1) / 2) END AS clustering
+FROM genes LEFT JOIN d USING (id) LEFT JOIN t USING (id)
+"""
+
+GENE_PATHS_SQL = f"""
+WITH RECURSIVE n AS MATERIALIZED ({_NEIGHBOURS_SQL}),
+s AS (SELECT id FROM genes LEFT JOIN (SELECT a AS id, count(*) AS c FROM n GROUP BY a) USING (id) ORDER BY coalesce(c, 0) DESC, id LIMIT 1),
+walk(id, steps) AS (SELECT id, 0 FROM s UNION SELECT n.b, walk.steps + 1 FROM walk JOIN n ON n.a = walk.id WHERE walk.steps < 40),
+r AS (SELECT id, min(steps) AS steps FROM walk GROUP BY id),
+p AS (SELECT r.id, min(q.id) AS previous FROM r JOIN n ON n.a = r.id JOIN r q ON q.id = n.b AND q.steps = r.steps - 1 GROUP BY r.id)
+SELECT id, steps, previous FROM genes LEFT JOIN r USING (id) LEFT JOIN p USING (id)
+"""

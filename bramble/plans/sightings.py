@@ -5,6 +5,10 @@
 * :func:`purge_person_sightings` -- remove one member's rows on request.
 * :func:`key_violations` -- duplicate keys and dangling references.
 * :func:`approx_distinct_sighters` -- sketch-based distinct people per flower-year.
+* :func:`sighting_history` -- every version of a sighting and when it was valid.
+* :func:`repair_flower_names` -- misspelt names corrected from the catalogue.
+* :func:`sightings_exchange_file` -- hand-over as text, loaded back without loss.
+* :func:`unrecorded_flowers_per_map`, :func:`flowering_season` -- field reports.
 
 Tables written by these jobs go to fresh folders under the session's shared
 checkpoint folder unless the caller names an output folder.
@@ -14,12 +18,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bramble.operators.relational import dangling_references, key_duplicates
-from bramble.operators.versions import latest_per_key
+from bramble.operators.iterate import materialize
+from bramble.operators.relational import dangling_references, key_duplicates, missing_pairs, name_repairs
+from bramble.operators.versions import latest_per_key, version_history
 from bramble.session import work_dir
+from bramble.sources.exchange import read_exchange, write_exchange
 from bramble.sources.sinks import write_table
 from bramble.sources.tables import read_table
 
@@ -181,6 +187,74 @@ def approx_distinct_sighters(spark: SparkSession, tables_dir: str, rsd: float =
     )
 
 
+def current_sightings(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The latest version of every sighting."""
+    return latest_per_key(read_table(spark, tables_dir, "sightings"), "sight_id", "recorded", columns)
+
+
+def sighting_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of every sighting with its time span; written as ``history``."""
+    out = out_dir or work_dir(spark, "sightings-history")
+    rows = read_table(spark, tables_dir, "sightings")
+    history = version_history(rows, "sight_id", "recorded", ["name", "person", "location", "sighted"])
+    write_table(history, f"{out}/history")
+    return spark.read.schema(history.schema).parquet(f"{out}/history")
+
+
+def repair_flower_names(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All sightings with misspelt flower names corrected from the catalogue.
+
+    Writes ``sightings`` and ``report``, the number of rows repaired by each
+    correction.
+    """
+    out = out_dir or work_dir(spark, "sightings-repair")
+    rows = read_table(spark, tables_dir, "sightings")
+    catalogue = read_table(spark, tables_dir, "flowers").select(F.col("comname").alias("name"))
+    repairs = materialize(name_repairs(rows, catalogue), "name-repairs")
+    checked = rows.join(repairs, "name", "left")
+    report = rows.join(repairs, "name").groupBy("name", "repaired").agg(F.count(F.lit(1)).alias("rows"))
+    write_table(report, f"{out}/report")
+    fixed = F.coalesce("repaired", "name").alias("name")
+    write_table(checked.select("sight_id", fixed, *SIGHTING_COLUMNS[2:]), f"{out}/sightings")
+    n = spark.read.schema(report.schema).parquet(f"{out}/report").agg(F.sum("rows")).first()[0] or 0
+    log.info("repaired the flower name of %d sightings", n)
+    return spark.read.schema(rows.schema).parquet(f"{out}/sightings")
+
+
+def sightings_exchange_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand the current sightings over as separated text; returns them as loaded back."""
+    out = out_dir or work_dir(spark, "sightings-exchange")
+    current = current_sightings(spark, tables_dir).select(*SIGHTING_COLUMNS)
+    write_exchange(current, f"{out}/sightings")
+    return read_exchange(spark, f"{out}/sightings", current.schema)
+
+
+def unrecorded_flowers_per_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every map sheet, the catalogue flowers never yet recorded on it."""
+    flowers = read_table(spark, tables_dir, "flowers").select(F.col("comname").alias("name")).distinct()
+    features = read_table(spark, tables_dir, "features")
+    seen = current_sightings(spark, tables_dir, ["name", "location"]).select("name", "location").distinct()
+    recorded = seen.join(flowers, "name", "left_semi").join(features.select("location", "map").distinct(), "location")
+    found = missing_pairs(
+        features.select(F.col("map").alias("group")), flowers.select(F.col("name").alias("member")),
+        recorded.select(F.col("map").alias("group"), F.col("name").alias("member")),
+    )
+    return found.select(F.col("group").alias("map"), F.col("member").alias("comname"))
+
+
+def flowering_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First, middle and last day each flower was seen in a year, and the shift against the year before."""
+    flowers = read_table(spark, tables_dir, "flowers").select(F.col("comname").alias("name"))
+    seen = current_sightings(spark, tables_dir, ["name", "sighted"]).where(F.col("sighted").isNotNull()).join(flowers, "name", "left_semi")
+    # The median keeps one count for each day of the year.
+    seasons = seen.groupBy(F.col("name").alias("comname"), F.year("sighted").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("sighted").alias("first_seen"), F.max("sighted").alias("last_seen"),
+        F.median(F.dayofyear("sighted")).alias("median_day"),
+    )
+    year_before = Window.partitionBy("comname").orderBy("year").rangeBetween(-1, -1)
+    return seasons.withColumn("shift_days", F.col("median_day") - F.max("median_day").over(year_before))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -230,3 +304,44 @@ UNION ALL SELECT 'sightings.location', location, count(*) FROM sightings
   WHERE location IS NOT NULL AND location NOT IN (SELECT location FROM features WHERE location IS NOT NULL)
   GROUP BY location
 """
+
+SIGHTING_HISTORY_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER w AS version, lead(recorded) OVER w AS valid_to, lag(name) OVER w AS n0, lag(person) OVER w AS p0,
+         lag(location) OVER w AS l0, lag(sighted) OVER w AS s0
+  FROM (SELECT DISTINCT * FROM sightings) WINDOW w AS (PARTITION BY sight_id ORDER BY recorded)
+)
+SELECT sight_id, version, name, person, location, sighted, recorded AS valid_from, valid_to,
+       CASE WHEN version > 1 THEN concat_ws(',', CASE WHEN name IS DISTINCT FROM n0 THEN 'name' END,
+         CASE WHEN person IS DISTINCT FROM p0 THEN 'person' END, CASE WHEN location IS DISTINCT FROM l0 THEN 'location' END,
+         CASE WHEN sighted IS DISTINCT FROM s0 THEN 'sighted' END) END AS changed
+FROM v
+"""
+
+_PLAIN_SQL = "lower(trim(regexp_replace({}, '[\\s\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+', ' ', 'g')))"
+REPAIR_FLOWER_NAMES_SQL = f"""
+WITH f AS (SELECT DISTINCT comname, {_PLAIN_SQL.format("comname")} AS form FROM flowers),
+u AS (SELECT DISTINCT name, {_PLAIN_SQL.format("name")} AS form FROM sightings WHERE name NOT IN (SELECT comname FROM f)),
+r AS (
+  SELECT name, CASE (SELECT count(*) FROM f WHERE f.form = u.form)
+    WHEN 1 THEN (SELECT min(comname) FROM f WHERE f.form = u.form)
+    WHEN 0 THEN (SELECT CASE count(*) WHEN 1 THEN min(comname) END FROM f WHERE f.form || 's' = u.form) END AS fixed
+  FROM u
+)
+SELECT sight_id, coalesce(fixed, name) AS name, person, location, sighted, recorded FROM sightings LEFT JOIN r USING (name)
+"""
+
+UNRECORDED_FLOWERS_PER_MAP_SQL = f"""
+WITH c AS ({SIGHTINGS_UPSERT_SQL}), m AS (SELECT DISTINCT map FROM features WHERE map IS NOT NULL), f AS (SELECT DISTINCT comname FROM flowers)
+SELECT map, comname FROM m CROSS JOIN f
+EXCEPT SELECT p.map, c.name FROM c JOIN features p ON p.location = c.location
+"""
+
+FLOWERING_SEASON_SQL = f"""
+WITH s AS (
+  SELECT name AS comname, year(sighted) AS year, count(*) AS n, min(sighted) AS first_seen, max(sighted) AS last_seen,
+         median(dayofyear(sighted)) AS median_day
+  FROM ({SIGHTINGS_UPSERT_SQL}) WHERE sighted IS NOT NULL AND name IN (SELECT comname FROM flowers) GROUP BY ALL
+)
+SELECT a.*, a.median_day - b.median_day AS shift_days FROM s a LEFT JOIN s b ON b.comname = a.comname AND b.year = a.year - 1
+"""

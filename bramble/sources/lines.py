@@ -88,6 +88,28 @@ def parse_closed_docs(lines: DataFrame) -> DataFrame:
     )
 
 
+def is_fasta_record(line: Column) -> Column:
+    """Whether a line is a record ``>SOURCE|ID DESCRIPTION<BASES``."""
+    return line.startswith(">") & (F.locate("|", line) > 0) & (F.locate("<", line) > 0)
+
+
+def fasta_bases(line: Column) -> Column:
+    """What follows the first ``<`` of a record line."""
+    return F.substr(line, F.locate("<", line) + 1)
+
+
+def parse_site_docs(lines: DataFrame) -> DataFrame:
+    """``<doc id="ID" url="URL">BODY`` lines into ``(url, body)``, one row for each line.
+
+    The url ends at the first ``">`` after it and the body is everything that
+    follows; lines without either mark are dropped.
+    """
+    opening = '" url="'
+    rest = lines.where(F.locate(opening, "line") > 0).select(F.substr("line", F.locate(opening, "line") + len(opening)).alias("rest"))
+    end = F.locate('">', "rest")
+    return rest.where(end > 0).select(F.substr("rest", F.lit(1), end - 1).alias("url"), F.substr("rest", end + 2).alias("body"))
+
+
 def parse_fasta(lines: DataFrame) -> DataFrame:
     """One-line FASTA rows ``(file, line)`` into sequence records.
 

@@ -62,6 +62,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("id", T.LongType()),
         T.StructField("vec", T.ArrayType(T.DoubleType())),
     ]),
+    "journal_lines": T.StructType([
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]),
 }
 
 

@@ -142,6 +142,31 @@ def _bucket_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     yield deltas.groupby(["day", "name"], as_index=False)["delta"].sum()
 
 
+def diverted(max_late_days: int) -> Column:
+    """Rows that daily counts leave out: late ones and those without a day or flower."""
+    return F.coalesce(is_late(max_late_days), F.lit(True)) | F.col("name").isNull()
+
+
+def write_late_rows(rows: DataFrame, out: str, max_late_days: int) -> StreamingQuery:
+    """Start appending the diverted rows of a stream to ``out/late``, each as delivered."""
+    return (
+        rows.where(diverted(max_late_days)).writeStream.format("parquet")
+        .option("path", f"{out}/late").option("checkpointLocation", f"{out}/_checkpoint_late")
+        .trigger(availableNow=True).start()
+    )
+
+
+def late_sightings(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_late_days: int = 7) -> DataFrame:
+    """The sightings that the daily counts divert, after the whole table has streamed.
+
+    A run with the same ``out_dir`` goes on where the last one stopped.
+    """
+    out = out_dir or work_dir(spark, "late-sightings")
+    rows = parquet_stream(spark, file_glob(table_path(tables_dir, "sightings")), SIGHTINGS_SCHEMA)
+    write_late_rows(rows, out, max_late_days).awaitTermination()
+    return spark.read.schema(SIGHTINGS_SCHEMA).parquet(f"{out}/late")
+
+
 def stream_daily_counts(
     spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
     max_late_days: int = 7, state_buckets: int = 1024,
@@ -162,13 +187,8 @@ def stream_daily_counts(
     _use_rocksdb(spark)
     ship_package(spark)
     rows = parquet_stream(spark, source, SIGHTINGS_SCHEMA, max_files_per_trigger)
-    late = is_late(max_late_days) | F.col("sighted").isNull() | F.col("name").isNull()
-
-    late_q = (
-        rows.where(late).writeStream.format("parquet")
-        .option("path", f"{out}/late").option("checkpointLocation", f"{out}/_checkpoint_late")
-        .trigger(availableNow=True).start()
-    )
+    late = diverted(max_late_days)
+    late_q = write_late_rows(rows, out, max_late_days)
 
     deltas = (
         collapse_copies(rows.where(~late))
@@ -230,3 +250,8 @@ WITH ok AS (
 cur AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY sight_id ORDER BY recorded DESC) = 1)
 SELECT sighted, name, count(*) AS n FROM cur GROUP BY sighted, name
 """
+
+LATE_SIGHTINGS_SQL = """
+SELECT * FROM sightings
+WHERE sighted IS NULL OR name IS NULL OR recorded > CAST(sighted AS TIMESTAMP) + INTERVAL 7 DAY
+"""

@@ -163,14 +163,6 @@ def test_approx_knn_classifies_every_held_out_document(spark, sf0001):
     assert all(r["predicted"] in labels for r in got)
 
 
-def test_feed_forward_predicts_every_held_out_line(spark, sf0001):
-    got = chars.fit_char_feedforward(spark, sf0001).collect()
-    held = {r["doc_id"] for r in news.parse_news_docs(spark, sf0001).collect() if re.search(r"/[0-9]*0$", r["doc_id"])}
-    assert {r["doc_id"] for r in got} == held
-    n_classes = len({r["label"] for r in news.parse_news_docs(spark, sf0001).collect()})
-    assert all(0 <= r["predicted"] < n_classes for r in got)
-
-
 def test_clean_and_quarantined_sightings_cover_every_id_once(spark, odd, tmp_path):
     clean = sightings.load_sightings(spark, odd, str(tmp_path / "load"))
     held = spark.read.parquet(str(tmp_path / "load" / "quarantine"))

@@ -331,12 +331,13 @@ def test_rx_parser_keeps_only_good_lines(spark):
 
 
 def test_logistic_loss_is_finite_for_large_margins(spark):
-    from bramble.operators.logistic import Standardiser, loss_and_gradient, pack_docs
+    from bramble.operators.logistic import Standardiser, loss_and_gradient, pack_docs, sparse_blocks
 
     entries = spark.createDataFrame([("a", 0, 1000.0), ("b", 0, -1000.0)], "doc_id STRING, idx INT, x DOUBLE")
     labels = spark.createDataFrame([("a", 0), ("b", 1)], "doc_id STRING, y INT")
     docs = pack_docs(entries, labels)
-    loss, grad = loss_and_gradient(docs, np.array([1.0]), Standardiser(np.zeros(1), np.ones(1)), 2)
+    with sparse_blocks(docs) as blocks:
+        loss, grad = loss_and_gradient(blocks, np.array([1.0]), Standardiser(np.zeros(1), np.ones(1)), 2)
     assert math.isfinite(loss) and loss == pytest.approx(1000.0)
     assert np.all(np.isfinite(grad))
 
