@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from bramble.llm.common import materialize
 from bramble.session import ship_package
@@ -36,9 +37,17 @@ CACHED_WORDS = 600_000
 #: Pieces of one length that are ranked in one task.
 RANKED_TOGETHER = 200_000
 
-#: A word and the punctuation that follows it are encoded apart by the tokenizer
-#: if the word's normal form is all letters; a mark would join the punctuation.
-_WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^{-~]+)")
+
+def _word_and_marks(tokenizer: Tokenizer) -> re.Pattern[str]:
+    """A word and the punctuation behind it, which the tokenizer encodes apart.
+
+    Letters whose normal form holds a mark are left out, as the tokenizer joins
+    that mark to the punctuation.
+    """
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    forms = tokenizer.normalizer.normalize_str(" ".join(letters)).split(" ") if tokenizer.normalizer else letters
+    joining = "".join(c for c, form in zip(letters, forms) if not form.isalpha())
+    return re.compile(rf"([^\W\d_{joining}]+)([!-&(-/:-@\[-^{{-~]+)")
 
 
 class _Encoder:
@@ -50,19 +59,12 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.parted = _word_and_marks(self.tokenizer)
         self.recent: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
-    def _split(self, word: str) -> tuple[str, str] | None:
-        found = _WORD_AND_MARKS.fullmatch(word)
-        if found and (word.isascii() or self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str(found[1]).isalpha()):
-            return found.groups()
-        return None
-
     def _learn(self, words: list[str]) -> None:
         encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         self.recent.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(words, encoded))
@@ -76,7 +78,7 @@ class _Encoder:
         recent, older = self.recent, self.older
         if missing := {w for w in words if w not in recent}:
             recent.update((w, older[w]) for w in missing if w in older)
-            parts = {w: p for w in missing if w not in recent and (p := self._split(w))}
+            parts = {w: m.groups() for w in missing if w not in recent and (m := self.parted.fullmatch(w))}
             whole = {x for w in missing for x in parts.get(w, (w,)) if x not in recent}
             recent.update((w, older[w]) for w in whole if w in older)
             if new := [w for w in whole if w not in recent]:
