@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from bramble.operators.iterate import materialize
 from bramble.operators import text as tx
+from bramble.operators.themes import fit_topics, leading_words, load_topics, with_topic
 from bramble.session import work_dir
 from bramble.sources.lines import parse_bare_docs
-from bramble.sources.sinks import write_lines
+from bramble.sources.sinks import write_lines, write_table
 from bramble.sources.tables import read_table
 
 VOCAB_SIZE = 20000
@@ -116,6 +117,22 @@ def tfidf_transform_new_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.transform(test)
 
 
+def discover_news_topics(spark: SparkSession, tables_dir: str, out_dir: str | None = None, topics: int = 11) -> DataFrame:
+    """``(doc_id, label, topic)``: topics found in the texts alone, without the labels.
+
+    Saves ``model``, which places later documents, and ``leading_words``, the
+    ten words that stand out most in every topic.
+    """
+    out = out_dir or work_dir(spark, "news-topics")
+    docs = news_docs(spark, tables_dir)
+    model = fit_topics(docs.select("text"), topics)
+    if model is None:
+        return docs.select("doc_id", "label", F.lit(0).alias("topic"))
+    model.save(f"{out}/model")
+    write_table(leading_words(spark, model), f"{out}/leading_words")
+    return with_topic(docs, load_topics(f"{out}/model")).select("doc_id", "label", "topic")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the results above.
 

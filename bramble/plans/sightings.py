@@ -21,6 +21,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bramble.operators.geo import nearest_other, packed_degrees
 from bramble.operators.iterate import materialize
 from bramble.operators.relational import dangling_references, key_duplicates, missing_pairs, name_repairs
 from bramble.operators.versions import latest_per_key, version_history
@@ -255,6 +256,24 @@ def flowering_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasons.withColumn("shift_days", F.col("median_day") - F.max("median_day").over(year_before))
 
 
+def isolated_flower_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each place of a flower lies from the nearest other place where it was recorded.
+
+    A record far from all others may be a wrong identification.
+    """
+    flowers = read_table(spark, tables_dir, "flowers").select(F.col("comname").alias("name"))
+    degrees = [packed_degrees(F.col(c)).alias(c) for c in ("latitude", "longitude")]
+    places = read_table(spark, tables_dir, "features").select("loc_id", "location", *degrees).distinct()
+    seen = current_sightings(spark, tables_dir, ["name", "location"]).join(flowers, "name", "left_semi")
+    counted = seen.groupBy("name", "location").agg(F.count(F.lit(1)).alias("n"))
+    records = counted.join(places, "location").select(F.col("name").alias("group"), F.col("loc_id").alias("id"), "latitude", "longitude", "n")
+    records = materialize(records, "flower-places")
+    sizes = records.groupBy("group", "id").agg(F.sum("n").alias("n"))
+    return sizes.join(nearest_other(records.drop("n")), ["group", "id"]).select(
+        F.col("group").alias("comname"), F.col("id").alias("loc_id"), "n", "nearest_km"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -345,3 +364,18 @@ WITH s AS (
 )
 SELECT a.*, a.median_day - b.median_day AS shift_days FROM s a LEFT JOIN s b ON b.comname = a.comname AND b.year = a.year - 1
 """
+
+ISOLATED_FLOWER_RECORDS_SQL = f"""
+WITH p AS (
+  SELECT loc_id, location,
+    radians(sign(latitude) * (abs(latitude) // 10000 + abs(latitude) // 100 % 100 / 60.0::double + abs(latitude) % 100 / 3600.0::double)) AS lat,
+    radians(sign(longitude) * (abs(longitude) // 10000 + abs(longitude) // 100 % 100 / 60.0::double + abs(longitude) % 100 / 3600.0::double)) AS lon
+  FROM features
+), r AS (
+  SELECT c.name AS comname, p.loc_id, p.lat, p.lon, count(*) AS n FROM ({SIGHTINGS_UPSERT_SQL}) c JOIN p USING (location)
+  WHERE c.name IN (SELECT comname FROM flowers) GROUP BY ALL
+)
+SELECT a.comname, a.loc_id, a.n,
+       min(2 * 6371 * asin(sqrt(sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) AS nearest_km
+FROM r a LEFT JOIN r b ON b.comname = a.comname AND b.loc_id <> a.loc_id GROUP BY ALL
+"""
