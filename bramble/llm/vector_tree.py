@@ -5,11 +5,14 @@ every vector of the table is then filed under its leaf. A query walks the tree
 best bin first: a priority queue always opens the most similar node left, so
 leaves come in the order in which they promise neighbours. How many leaves a
 search visits is calibrated on the sample against brute force: the number
-widens until the wanted recall is reached.
-
-Queries and vectors meet per leaf, in blocks, as matrices; only each block's
-best candidates are emitted. Scores are computed in double precision on the
-original vectors, pair by pair in the same order of additions, so equal
+widens until the wanted recall is reached. A query whose leaves hold too few
+vectors goes on until they hold enough. The less the vectors cluster, the more
+leaves a recall takes; without any clusters it is most of them.
+
+Neighbouring leaves form bundles of about equal size. A query meets each bundle
+once: one matrix product finds the likely candidates in the leaves that it
+visits, and only the best go on. Their scores are computed in double precision
+on the original vectors, pair by pair in the same order of additions, so equal
 vectors get equal scores.
 
 Defined cases: vectors that are null, zero, of another length than most, or
@@ -23,6 +26,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -38,7 +42,9 @@ BRANCHES = 8
 LEAF_SAMPLE = 160
 CALIBRATION_QUERIES = 400
 #: Vectors and queries that meet in one task.
-BLOCK = 4_000
+BLOCK = 2_000
+#: Queries scored at once; bounds the memory when every candidate ties.
+SCORED_AT_ONCE = 64
 
 
 @dataclass
@@ -51,17 +57,27 @@ class Tree:
     leaves: int = 0
     visits: int = 1
 
-    def leaf_order(self, unit: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves of a best-bin-first walk."""
-        queue, order = [(0.0, 0)], []
-        while queue and len(order) < most:
+    def leaf_order(self, unit: np.ndarray, most: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``most`` leaves of a best-bin-first walk.
+
+        With the ``sizes`` of the leaves, the walk goes on until its leaves hold
+        ``least`` vectors.
+        """
+        far = -(self._matrix @ unit)
+        queue, order, held = [(0.0, 0)], [], 0
+        while queue and (len(order) < most or (sizes is not None and held < least)):
             _, node = heapq.heappop(queue)
             if self.leaf[node] >= 0:
                 order.append(self.leaf[node])
+                held += sizes.get(self.leaf[node], 0) if sizes else 0
             for child in self.children[node]:
-                heapq.heappush(queue, (-float(self.centres[child] @ unit), child))
+                heapq.heappush(queue, (far[child], child))
         return order
 
+    @cached_property
+    def _matrix(self) -> np.ndarray:
+        return np.stack(self.centres)
+
     def leaf_of(self, units: np.ndarray) -> np.ndarray:
         """The leaf that each unit vector belongs to."""
         out = np.empty(len(units), np.int64)
@@ -122,21 +138,40 @@ def fit_tree(units: np.ndarray, k: int, recall: float, seed: int = 5) -> Tree:
 
 
 def _best(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    """Every query's ``k`` best vectors among those in the leaves that it visits."""
+    found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
     if not len(queries) or not len(vectors):
-        return empty
+        return found[0]
     q, v = np.stack(queries["wanted"]).astype(float), np.stack(vectors["vector"]).astype(float)
-    norms = np.sqrt(np.einsum("ij,ij->i", v, v))
-    ids, own = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-    out = []
-    for i in range(len(q)):
-        scores = np.einsum("j,ij->i", q[i], v) / (np.sqrt(np.einsum("j,j->", q[i], q[i])) * norms)
-        scores[ids == own[i]] = -np.inf
-        bound = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-        near = np.flatnonzero((scores >= bound) & (scores > -np.inf))
-        near = near[np.lexsort([ids[near], -scores[near]])][:k]
-        out.append(pd.DataFrame({"query_id": own[i], "vec_id": ids[near], "score": scores[near]}))
-    return pd.concat(out) if out else empty
+    q_norms, v_norms = (np.sqrt(np.einsum("ij,ij->i", x, x)) for x in (q, v))
+    units = (v / v_norms[:, None]).T
+    ids, own, leaf = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy(), vectors["leaf"].to_numpy()
+    visits = np.zeros((len(q), leaf.max() + 1), bool)
+    for i, leaves in enumerate(queries["leaves"]):
+        visits[i, leaves[leaves <= leaf.max()]] = True
+    for start in range(0, len(q), SCORED_AT_ONCE):
+        part = slice(start, start + SCORED_AT_ONCE)
+        rough = np.where(visits[part][:, leaf] & (ids != own[part, None]), q[part] / q_norms[part, None] @ units, -np.inf)
+        bound = np.partition(rough, -k, axis=1)[:, -k] if len(v) > k else np.full(len(rough), -np.inf)
+        # The product may round differently from the final score.
+        i, j = np.nonzero((rough >= bound[:, None] - 1e-9) & (rough > -np.inf))
+        score = np.einsum("ij,ij->i", q[start + i], v[j]) / (q_norms[start + i] * v_norms[j])
+        order = np.lexsort([ids[j], -score, i])
+        i, j, score = i[order], j[order], score[order]
+        best = np.arange(len(i)) - np.searchsorted(i, i) < k
+        found.append(pd.DataFrame({"query_id": own[start + i[best]], "vec_id": ids[j[best]], "score": score[best]}))
+    return pd.concat(found[1:])
+
+
+def _bundles(sizes: dict[int, int]) -> list[tuple[int, int]]:
+    """``(leaf, bundle)``: neighbouring leaves together until they hold a block of vectors."""
+    out, bundle, held = [], 0, 0
+    for leaf in sorted(sizes):
+        if held and held + sizes[leaf] > BLOCK:
+            bundle, held = bundle + 1, 0
+        out.append((leaf, bundle))
+        held += sizes[leaf]
+    return out
 
 
 def nearest(
@@ -169,29 +204,46 @@ def nearest(
 
     def file_away(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            units = np.stack(batch["vector"])
-            units = units / np.linalg.norm(units, axis=1, keepdims=True)
-            most = tree.value.visits
-            visits = [tree.value.leaf_order(u, most) if asked else None for u, asked in zip(units, batch["is_query"])]
-            yield batch[["vec_id", "vector"]].assign(leaf=tree.value.leaf_of(units), visits=visits)
-
-    filed = materialize(usable.mapInPandas(file_away, "vec_id long, vector array<double>, leaf long, visits array<long>"), "vector-leaves")
-    visits = filed.where("visits is not null").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"), F.explode("visits").alias("leaf"))
-    # One row per leaf on either side, so at most a few hundred.
-    blocks = (
-        filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("v_blocks"))
-        .join(visits.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("q_blocks")), "leaf")
-    )
-    blocks = F.broadcast(spark.createDataFrame(blocks.collect(), "leaf long, v_blocks long, q_blocks long"))
-    v = filed.select("vec_id", "vector", "leaf").join(blocks, "leaf").select(
-        "vec_id", "vector", "leaf", F.pmod(F.hash("vec_id"), F.col("v_blocks")).alias("v"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("q_blocks") - 1)).alias("q")
+            if len(batch):
+                units = np.stack(batch["vector"])
+                yield batch.assign(leaf=tree.value.leaf_of(units / np.linalg.norm(units, axis=1, keepdims=True)))
+
+    filed = materialize(usable.mapInPandas(file_away, "vec_id long, vector array<double>, is_query boolean, leaf long"), "vector-leaves")
+    # One row per leaf, so at most a few hundred.
+    sizes = {r["leaf"]: r["n"] for r in filed.groupBy("leaf").agg(F.count_distinct("vec_id").alias("n")).collect()}
+    bundle_of = dict(_bundles(sizes))
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for query_id, wanted in zip(batch["vec_id"], batch["vector"]):
+                visited: dict[int, list[int]] = {}
+                # The query itself lies in one of its leaves.
+                for leaf in tree.value.leaf_order(wanted / np.linalg.norm(wanted), tree.value.visits, sizes, k + 1):
+                    if leaf in bundle_of:
+                        visited.setdefault(bundle_of[leaf], []).append(leaf)
+                out += [(query_id, wanted, bundle, leaves) for bundle, leaves in visited.items()]
+            yield pd.DataFrame(out, columns=["query_id", "wanted", "bundle", "leaves"])
+
+    asked = filed.where("is_query").select("vec_id", "vector")
+    visits = materialize(asked.mapInPandas(walk, "query_id long, wanted array<double>, bundle long, leaves array<long>"), "leaf-visits")
+    # A bundle meets its queries in one task, or in one for each pair of blocks.
+    held = dict.fromkeys(bundle_of.values(), 0)
+    for leaf, bundle in bundle_of.items():
+        held[bundle] += sizes[leaf]
+    blocks = [
+        (r["bundle"], -(-held[r["bundle"]] // BLOCK), -(-r["count"] // BLOCK)) for r in visits.groupBy("bundle").count().collect()
+    ]
+    blocks = F.broadcast(spark.createDataFrame(blocks, "bundle long, v_blocks long, q_blocks long"))
+    bundles = F.broadcast(spark.createDataFrame([*bundle_of.items()], "leaf long, bundle long"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    v = filed.join(bundles, "leaf").join(blocks, "bundle").select(
+        "vec_id", "vector", "leaf", "bundle", F.pmod(F.hash("vec_id"), F.col("v_blocks")).alias("v"), every("q_blocks").alias("q")
     )
-    q = visits.join(blocks, "leaf").select(
-        "query_id", "wanted", F.col("leaf").alias("leaf"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("v_blocks") - 1)).alias("v"), F.pmod(F.hash("query_id"), F.col("q_blocks")).alias("q")
+    q = visits.join(blocks, "bundle").select(
+        "query_id", "wanted", "leaves", "bundle", every("v_blocks").alias("v"), F.pmod(F.hash("query_id"), F.col("q_blocks")).alias("q")
     )
-    cell = ["leaf", "v", "q"]
+    cell = ["bundle", "v", "q"]
     met = q.groupBy(*cell).cogroup(v.groupBy(*cell)).applyInPandas(lambda a, b: _best(a, b, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     unique = met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
