@@ -43,6 +43,8 @@ COMPARED_AT_ONCE = 32
 TOLERANCE = 1e-6
 #: Entries compared with each other in one task.
 BLOCK = 2_000
+#: Characters of text in one block, about; very long texts make smaller blocks.
+BLOCK_CHARS = 32_000_000
 
 _random = np.random.Generator(np.random.PCG64(20_240_229))
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -102,6 +104,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             bands.append(keys.view(np.int64))
         yield pd.DataFrame({
             "doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "set_id": pd.array(sets, "Int64"), "bands": bands,
+            "chars": batch["text"].str.len().fillna(0).astype("int64"),
         })
 
 
@@ -174,12 +177,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_
     key = docs.schema[doc_id].dataType.simpleString()
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
     sketch = materialize(
-        texts.mapInPandas(_sketch, f"doc_id {key}, text_hash long, set_id long, bands array<long>"), "shingle-sketch"
+        texts.mapInPandas(_sketch, f"doc_id {key}, text_hash long, set_id long, bands array<long>, chars long"), "shingle-sketch"
     )
     # Rows with an id stand for their copies before rows without one.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
     sets = sketch.where("set_id is not null").groupBy("set_id").agg(
-        first.alias("first"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")
+        first.alias("first"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"), F.max("chars").alias("chars")
     )
     sets = materialize(sets, "shingle-sets")
 
@@ -195,8 +198,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_
 
     # A group goes to one task, or to one for each pair of its blocks; small
     # groups share tasks.
-    sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    tasks = max(1, groups.count() // BLOCK)
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("chars") / BLOCK_CHARS, F.lit(1.0))).cast("int").alias("blocks")
+    sizes = groups.groupBy("group").agg(parts)
+    tasks = groups.agg(parts).first()["blocks"]
     block = F.pmod(F.hash("set_id"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "block").alias("a"), F.greatest(k, "block").alias("b")))
     cell = F.when(F.col("blocks") > 1, F.struct(F.col("group").alias("g"), "p.a", "p.b")).otherwise(
@@ -245,7 +249,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_
     classes = sets.select("set_id", "first", "copies").join(linked_sets, "set_id", "left").select(
         "set_id", F.coalesce("head", "first").alias("head"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    return sketch.drop("bands").join(classes, "set_id", "left").select(
+    return sketch.drop("bands", "chars").join(classes, "set_id", "left").select(
         "doc_id", "text_hash", F.when(F.col("head").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (F.col("head").isNull() | (F.col("head.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("head.text_hash") == F.col("text_hash")))).alias("kept"),

@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -190,11 +192,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
     found += [("access", m.start(), m.end(), log10_guesses(m[0])) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), log10_guesses(m[0])) for m in HEX.finditer(text)]
     taken = sorted((s, e) for _, s, e, _ in found)
+    starts, reach = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
     for m in CONTEXT.finditer(text):
         cost = log10_guesses(m[1].rstrip(".,;:!?)"))
         start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:!?)"))
         # A pattern may end inside the value, which then counts as a whole.
-        if cost >= MIN_LOG10_GUESSES and not any(s <= start and end <= e for s, e in taken):
+        earlier = bisect_right(starts, start)
+        if cost >= MIN_LOG10_GUESSES and not (earlier and reach[earlier - 1] >= end):
             found.append(("context", start, end, cost))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
