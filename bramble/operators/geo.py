@@ -36,13 +36,17 @@ def nearest_other(places: DataFrame, first_km: float = 2.0, growth: int = 4) ->
     other, so that few of them meet the places of any one cube and the work
     grows with the number of places, not with its square. A place without
     coordinates, or alone in its group, has a NULL distance.
+
+    Both sides of every join here grow with the places. Their files compress so
+    well that Spark would take them for small tables and collect them on the
+    driver, hence the hints for sort-merge joins.
     """
     spots = places.where("latitude is not null and longitude is not null").groupBy(
         "group", F.radians("latitude").alias("lat"), F.radians("longitude").alias("lon")
     ).agg(F.min("id").alias("least"), F.max("id").alias("most"))
     spots = materialize(spots, "places")
     others = spots.groupBy("group").agg(F.min("least").alias("_a"), F.max("most").alias("_b")).where("_a < _b")
-    waiting = spots.where("least = most").join(others, "group", "left_semi").drop("most")
+    waiting = spots.where("least = most").join(others.hint("merge"), "group", "left_semi").drop("most")
     found = [spots.where("least < most").select("group", "lat", "lon", F.lit(0.0).alias("km"))]
 
     axes = [F.cos("lat") * F.cos("lon"), F.cos("lat") * F.sin("lon"), F.sin("lat")]
@@ -54,9 +58,9 @@ def nearest_other(places: DataFrame, first_km: float = 2.0, growth: int = 4) ->
         for name in "xyz":
             asking = asking.withColumn("_step", F.explode(around)).withColumn(name, F.col(name) + F.col("_step")).drop("_step")
         near = spots.select("group", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), F.col("least").alias("_a"), F.col("most").alias("_b"), *cube)
-        met = asking.join(near, ["group", *"xyz"]).where("_a != least or _b != least")
+        met = asking.join(near.hint("merge"), ["group", *"xyz"]).where("_a != least or _b != least")
         km = met.groupBy("group", "lat", "lon").agg(F.min(great_circle_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon"))).alias("km"))
-        tried = materialize(waiting.join(km, ["group", "lat", "lon"], "left"), "nearest-places")
+        tried = materialize(waiting.join(km.hint("merge"), ["group", "lat", "lon"], "left"), "nearest-places")
         # The widest cubes hold the whole globe.
         last = side > 2 * EARTH_RADIUS_KM
         settled = F.coalesce(F.col("km") < 0.999 * side, F.lit(False)) | F.lit(last)
@@ -67,4 +71,4 @@ def nearest_other(places: DataFrame, first_km: float = 2.0, growth: int = 4) ->
         side *= growth
     distances = reduce(DataFrame.unionByName, found)
     own = places.select("group", "id", F.radians("latitude").alias("lat"), F.radians("longitude").alias("lon"))
-    return own.join(distances, ["group", "lat", "lon"], "left").groupBy("group", "id").agg(F.min("km").alias("nearest_km"))
+    return own.join(distances.hint("merge"), ["group", "lat", "lon"], "left").groupBy("group", "id").agg(F.min("km").alias("nearest_km"))

@@ -269,7 +269,7 @@ def isolated_flower_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = counted.join(places, "location").select(F.col("name").alias("group"), F.col("loc_id").alias("id"), "latitude", "longitude", "n")
     records = materialize(records, "flower-places")
     sizes = records.groupBy("group", "id").agg(F.sum("n").alias("n"))
-    return sizes.join(nearest_other(records.drop("n")), ["group", "id"]).select(
+    return sizes.join(nearest_other(records.drop("n")).hint("merge"), ["group", "id"]).select(
         F.col("group").alias("comname"), F.col("id").alias("loc_id"), "n", "nearest_km"
     )
 

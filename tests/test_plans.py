@@ -64,3 +64,7 @@ def test_top_k_per_group_trims_before_the_shuffle(spark, sf0001):
 def test_vocabulary_is_broadcast_into_term_counts(spark, sf0001):
     text = plan_text(news.news_term_counts(spark, sf0001))
     assert "BroadcastHashJoin" in text
+
+
+def test_places_of_flowers_are_not_collected_on_the_driver(spark, sf0001):
+    assert "Broadcast" not in plan_text(sightings.isolated_flower_records(spark, sf0001))
