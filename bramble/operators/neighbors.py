@@ -1,10 +1,10 @@
 """Exact nearest neighbours by blocked all-pairs search, and outliers.
 
 Exact k-NN must compare every query with every candidate. Rows are hashed
-into blocks of at most ``block_rows``; each (query block, candidate block)
-pair is one co-grouped Pandas task that computes its distance matrix with
-NumPy and emits only the ``k`` best candidates per query. Memory per task is
-bounded by the block size, and the rows leaving a task are ``k`` per query,
+into blocks of bounded size; each (query block, candidate block) pair is one
+co-grouped Pandas task that rules out most pairs by matrix products, measures
+the others and emits only the ``k`` best candidates per query. Memory per task
+is bounded by the block size, and the rows leaving a task are ``k`` per query,
 never the full pair list. A final per-query window keeps the global best ``k``.
 
 Two vector layouts are supported: dense ``vec ARRAY<DOUBLE>`` points and
@@ -26,16 +26,32 @@ from pyspark.sql import functions as F
 
 from bramble.functions.numeric import significant
 from bramble.operators.iterate import cut_lineage, materialize
+from bramble.operators.nearest import DenseVectors, SparseVectors, nearest
 from bramble.operators.topk import top_k, top_k_per_group
 from bramble.session import ship_package
 
-
-def _blocks(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
-
-
-def _pair_blocks(queries: DataFrame, cands: DataFrame, nq: int, nc: int, block_rows: int):
-    bq, bc = _blocks(nq, block_rows), _blocks(nc, block_rows)
+#: Vector entries in a block, about, and rows below which no block is divided for the sake of more tasks.
+BLOCK_ENTRIES, LEAST_ROWS = 5_000_000, 512
+
+def _block_counts(queries: DataFrame, cands: DataFrame, column: str, sizes: tuple[int, int] | None, block_rows: int | None) -> list[int]:
+    """Into how many blocks each side is dealt: few, as every block is sent once for each one of the other side."""
+    rows = block_rows
+    if not (rows and sizes):
+        of_side = F.count(F.lit(1)), F.coalesce(F.sum(F.greatest(F.size(column), F.lit(1)).cast("long")), F.lit(1))
+        (nq, eq), (nc, ec) = (side.agg(*of_side).first() for side in (queries, cands))
+        sizes = nq, nc
+        rows = rows or max(1, BLOCK_ENTRIES * (nq + nc) // (eq + ec))
+    counts = [max(1, math.ceil(n / rows)) for n in sizes]
+    # Enough pairs of blocks for all cores, as long as blocks are not tiny.
+    while math.prod(counts) < 4 * queries.sparkSession.sparkContext.defaultParallelism:
+        larger = max((0, 1), key=lambda side: sizes[side] / counts[side])
+        if sizes[larger] / counts[larger] < 2 * LEAST_ROWS:
+            break
+        counts[larger] += 1
+    return counts
+
+
+def _pair_blocks(queries: DataFrame, cands: DataFrame, bq: int, bc: int):
     q = queries.withColumn("_qb", F.pmod(F.xxhash64("qid"), F.lit(bq))).withColumn(
         "_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1)))
     )
@@ -46,71 +62,13 @@ def _pair_blocks(queries: DataFrame, cands: DataFrame, nq: int, nc: int, block_r
     return q.select(key, *queries.columns), c.select(key, *cands.columns)
 
 
-def _local_best(d: np.ndarray, qids: np.ndarray, cids: np.ndarray, k: int, decimals: int | None) -> pd.DataFrame:
-    """k best candidates per query row of ``d`` (ties by candidate id)."""
-    out_q, out_c, out_d = [], [], []
-    key = np.round(d, decimals) if decimals is not None else d
-    for i in range(d.shape[0]):
-        row = key[i]
-        finite = np.isfinite(row)
-        if not finite.any():
-            continue
-        idx = np.nonzero(finite)[0]
-        if len(idx) > k:
-            # Keep everything tied with the k-th value so the id tie rule is exact.
-            kth = np.partition(row[idx], k - 1)[k - 1]
-            idx = idx[row[idx] <= kth]
-        order = np.lexsort((cids[idx], row[idx]))[:k]
-        sel = idx[order]
-        out_q.append(np.full(len(sel), qids[i], dtype=object))
-        out_c.append(cids[sel])
-        out_d.append(d[i, sel])
-    if not out_q:
-        return pd.DataFrame({"qid": [], "cid": [], "distance": []})
-    return pd.DataFrame(
-        {"qid": np.concatenate(out_q), "cid": np.concatenate(out_c), "distance": np.concatenate(out_d)}
-    )
-
-
-def _dense_distances(qv: np.ndarray, cv: np.ndarray) -> np.ndarray:
-    d = np.empty((qv.shape[0], cv.shape[0]))
-    step = max(1, 4_000_000 // max(1, cv.shape[0] * max(1, cv.shape[1])))
-    for s in range(0, qv.shape[0], step):
-        diff = qv[s : s + step, None, :] - cv[None, :, :]
-        d[s : s + step] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-    return d
-
-
-def _sparse_distances(q: pd.DataFrame, c: pd.DataFrame) -> np.ndarray:
-    q_idx = [np.asarray(a, dtype=np.int64) for a in q["idxs"]]
-    q_val = [np.asarray(a, dtype=np.float64) for a in q["vals"]]
-    c_idx = [np.asarray(a, dtype=np.int64) for a in c["idxs"]]
-    c_val = [np.asarray(a, dtype=np.float64) for a in c["vals"]]
-    cols = np.unique(np.concatenate(q_idx)) if q_idx and sum(len(a) for a in q_idx) else np.zeros(0, np.int64)
-    dense_q = np.zeros((len(q_idx), len(cols)))
-    for i, (ix, v) in enumerate(zip(q_idx, q_val)):
-        dense_q[i, np.searchsorted(cols, ix)] = v
-    qn = np.array([float(np.dot(v, v)) for v in q_val])
-    cn = np.array([float(np.dot(v, v)) for v in c_val])
-    dots = np.zeros((len(q_idx), len(c_idx)))
-    if len(cols):
-        for j, (ix, v) in enumerate(zip(c_idx, c_val)):
-            pos = np.searchsorted(cols, ix)
-            pos = np.minimum(pos, len(cols) - 1)
-            hit = cols[pos] == ix
-            if hit.any():
-                dots[:, j] = dense_q[:, pos[hit]] @ v[hit]
-    sq = qn[:, None] + cn[None, :] - 2.0 * dots
-    return np.sqrt(np.maximum(sq, 0.0))
-
-
 def knn(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
     layout: str = "dense",
     exclude_self: bool = False,
-    block_rows: int = 1024,
+    block_rows: int | None = None,
     decimals: int | None = None,
     sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
@@ -119,31 +77,28 @@ def knn(
     ``queries(qid, ...)`` and ``candidates(cid, ...)`` carry ``vec`` (dense)
     or ``idxs``/``vals`` (sparse). Equal distances (rounded to ``decimals``
     when given) are ordered by candidate id. With ``exclude_self`` a
-    candidate with the query's id is skipped. ``sizes`` passes the row
-    counts of both sides when the caller knows them (they set the blocking). Queries are never dropped for
-    sharing no term with a candidate: every candidate is scored.
+    candidate with the query's id is skipped. ``block_rows`` bounds the rows of
+    a block; without it blocks are bounded by the entries of their vectors.
+    ``sizes`` passes the row counts of both sides when the caller knows them.
+    Queries are never dropped for sharing no term with a candidate: every
+    candidate counts.
     """
     ship_package(queries.sparkSession)
-    nq, nc = sizes if sizes else (queries.count(), candidates.count())
     vec_cols = ["vec"] if layout == "dense" else ["idxs", "vals"]
     q = queries.select("qid", *vec_cols)
     c = candidates.select("cid", *vec_cols)
-    qp, cp = _pair_blocks(q, c, nq, nc, block_rows)
+    qp, cp = _pair_blocks(q, c, *_block_counts(q, c, vec_cols[0], sizes, block_rows))
 
     def best(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or cpdf.empty:
             return pd.DataFrame({"qid": [], "cid": [], "distance": []})
         if layout == "dense":
-            qv = np.vstack([np.asarray(v, dtype=np.float64) for v in qpdf["vec"]])
-            cv = np.vstack([np.asarray(v, dtype=np.float64) for v in cpdf["vec"]])
-            d = _dense_distances(qv, cv)
+            vectors = DenseVectors(*(np.vstack([np.asarray(v, dtype=np.float64) for v in side["vec"]]) for side in (qpdf, cpdf)))
         else:
-            d = _sparse_distances(qpdf, cpdf)
-        qids = qpdf["qid"].to_numpy()
-        cids = cpdf["cid"].to_numpy()
-        if exclude_self:
-            d = np.where(qids[:, None] == cids[None, :], np.inf, d)
-        return _local_best(d, qids, cids, k, decimals)
+            vectors = SparseVectors(*((list(side["idxs"]), list(side["vals"])) for side in (qpdf, cpdf)))
+        qids, cids = qpdf["qid"].to_numpy(), cpdf["cid"].to_numpy()
+        rows, columns, distance = nearest(vectors, qids, cids, k, decimals, exclude_self)
+        return pd.DataFrame({"qid": qids[rows], "cid": cids[columns], "distance": distance})
 
     id_type = dict(queries.dtypes)["qid"]
     cid_type = dict(candidates.dtypes)["cid"]
@@ -156,7 +111,7 @@ def knn(
 
 
 def kth_neighbour_distance(
-    queries: DataFrame, points: DataFrame, k: int, block_rows: int = 1024, sizes: tuple[int, int] | None = None
+    queries: DataFrame, points: DataFrame, k: int, block_rows: int | None = None, sizes: tuple[int, int] | None = None
 ) -> DataFrame:
     """``(id, kth_distance)``: distance to the k-th nearest other point.
 
@@ -179,13 +134,13 @@ def _top_outliers(kth: DataFrame, m: int) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "id", "kth_distance")
 
 
-def knn_outliers(points: DataFrame, k: int = 10, m: int = 5, block_rows: int = 1024) -> DataFrame:
+def knn_outliers(points: DataFrame, k: int = 10, m: int = 5, block_rows: int | None = None) -> DataFrame:
     """``(rank, id, kth_distance)``: the ``m`` points furthest from their k-th neighbour."""
     return _top_outliers(kth_neighbour_distance(points, points, k, block_rows), m)
 
 
 def knn_outliers_pruned(
-    points: DataFrame, k: int = 10, m: int = 5, sample_rows: int = 512, seed: int = 17, block_rows: int = 1024
+    points: DataFrame, k: int = 10, m: int = 5, sample_rows: int = 512, seed: int = 17, block_rows: int | None = None
 ) -> DataFrame:
     """Same result as :func:`knn_outliers`, skipping points that cannot qualify.
 

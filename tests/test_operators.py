@@ -10,6 +10,7 @@ from bramble.functions.sequence import hamming
 from bramble.functions.text import tokenize
 from bramble.operators import graph, neighbors, relational, tensor
 from bramble.operators.charmodels import char_codes, encode_lines, one_hot_indices
+from bramble.operators.nearest import DenseVectors, SparseVectors, nearest
 from bramble.operators.ordering import with_positions
 from bramble.operators.sequence import all_pair_distances, classify_reads
 from bramble.operators.versions import latest_per_key
@@ -471,3 +472,28 @@ def test_upsert_is_idempotent_and_grouping_free(spark):
     assert want == [(1, "A2", at(2, 9)), (2, "B", at(1, 10)), (3, None, at(3, 1))]
     for other in (again, grouped, all_at_once):
         assert rows(other, "sight_id", "name", "recorded") == want
+
+
+@pytest.mark.parametrize("layout", ["dense", "sparse"])
+def test_block_search_equals_measuring_every_pair(layout):
+    rng = np.random.default_rng(3)
+    table = np.round(rng.normal(0, 1, (6000, 12)) * (rng.random((6000, 12)) < 0.4), 1)
+    table[5000:5200] = table[:200]  # copies tie, and ties go to the smaller id
+    queries, ids = table[:300], rng.permutation(6000)
+    if layout == "dense":
+        vectors = DenseVectors(queries, table)
+    else:
+        vectors = SparseVectors(*(([np.flatnonzero(x) for x in side], [x[x != 0] for x in side]) for side in (queries, table)))
+    row, column, distance = nearest(vectors, ids[:300], ids, 5, 9, True)
+    for i in range(300):
+        far = np.sqrt(((table - queries[i]) ** 2).sum(axis=1))
+        far[i] = np.inf
+        want = np.lexsort([ids, np.round(far, 9)])[:5]
+        assert column[row == i].tolist() == want.tolist()
+        assert distance[row == i] == pytest.approx(far[want], abs=1e-9)
+
+
+def test_blocks_are_few_however_many_rows(spark):
+    points = spark.range(200_000).select("id", F.array(F.lit(1.0)).alias("vec"))
+    # Every block is sent once for each block of the other side.
+    assert math.prod(neighbors._block_counts(points, points, "vec", None, None)) <= 8 * spark.sparkContext.defaultParallelism
