@@ -62,6 +62,29 @@ def _pair_blocks(queries: DataFrame, cands: DataFrame, bq: int, bc: int):
     return q.select(key, *queries.columns), c.select(key, *cands.columns)
 
 
+def _best_of_blocks(
+    queries: DataFrame, candidates: DataFrame, key: list[str], k: int, layout: str, exclude_self: bool, decimals: int | None
+) -> DataFrame:
+    """``(qid, cid, distance)``: every query's ``k`` nearest among the candidates that share its ``key``."""
+
+    def best(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
+        if qpdf.empty or cpdf.empty:
+            return pd.DataFrame({"qid": [], "cid": [], "distance": []})
+        if layout == "dense":
+            vectors = DenseVectors(*(np.vstack([np.asarray(v, dtype=np.float64) for v in side["vec"]]) for side in (qpdf, cpdf)))
+        else:
+            vectors = SparseVectors(*((list(side["idxs"]), list(side["vals"])) for side in (qpdf, cpdf)))
+        qids, cids = qpdf["qid"].to_numpy(), cpdf["cid"].to_numpy()
+        rows, columns, distance = nearest(vectors, qids, cids, k, decimals, exclude_self)
+        return pd.DataFrame({"qid": qids[rows], "cid": cids[columns], "distance": distance})
+
+    id_type = dict(queries.dtypes)["qid"]
+    cid_type = dict(candidates.dtypes)["cid"]
+    return queries.groupBy(*key).cogroup(candidates.groupBy(*key)).applyInPandas(
+        best, f"qid {id_type}, cid {cid_type}, distance double"
+    )
+
+
 def knn(
     queries: DataFrame,
     candidates: DataFrame,
@@ -89,22 +112,7 @@ def knn(
     c = candidates.select("cid", *vec_cols)
     qp, cp = _pair_blocks(q, c, *_block_counts(q, c, vec_cols[0], sizes, block_rows))
 
-    def best(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or cpdf.empty:
-            return pd.DataFrame({"qid": [], "cid": [], "distance": []})
-        if layout == "dense":
-            vectors = DenseVectors(*(np.vstack([np.asarray(v, dtype=np.float64) for v in side["vec"]]) for side in (qpdf, cpdf)))
-        else:
-            vectors = SparseVectors(*((list(side["idxs"]), list(side["vals"])) for side in (qpdf, cpdf)))
-        qids, cids = qpdf["qid"].to_numpy(), cpdf["cid"].to_numpy()
-        rows, columns, distance = nearest(vectors, qids, cids, k, decimals, exclude_self)
-        return pd.DataFrame({"qid": qids[rows], "cid": cids[columns], "distance": distance})
-
-    id_type = dict(queries.dtypes)["qid"]
-    cid_type = dict(candidates.dtypes)["cid"]
-    local = qp.groupBy("_pair").cogroup(cp.groupBy("_pair")).applyInPandas(
-        best, f"qid {id_type}, cid {cid_type}, distance double"
-    )
+    local = _best_of_blocks(qp, cp, ["_pair"], k, layout, exclude_self, decimals)
     order_d = F.round("distance", decimals) if decimals is not None else F.col("distance")
     w = Window.partitionBy("qid").orderBy(order_d, F.col("cid"))
     return local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -192,10 +200,6 @@ def vote(neighbours: DataFrame, label_col: str = "label") -> DataFrame:
     )
 
 
-def _norm2(v):
-    return F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x)
-
-
 def _hyperplanes(seed: int, size: int, planes: int) -> np.ndarray:
     """Hyperplane coordinates for indices ``0..size-1``, the same in every task."""
     return np.random.default_rng(seed).standard_normal((size, planes)).astype(np.float64)
@@ -236,6 +240,22 @@ def _signatures(vectors: DataFrame, id_col: str, tables: int, bits: int, seed: i
     return vectors.select(id_col, "idxs", "vals").mapInPandas(sign, f"{id_col} {id_type}, table INT, bucket BIGINT")
 
 
+def _bucket_blocks(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of every bucket, in blocks ``_qb`` and ``_cb`` of bounded size that all meet each other."""
+    blocks = F.ceil(F.sum(F.size("idxs") + F.lit(1)) / BLOCK_ENTRIES).cast("int")
+    bucket = ["table", "bucket"]
+    # One row for each bucket.
+    counts = queries.groupBy(*bucket).agg(blocks.alias("_qn")).join(candidates.groupBy(*bucket).agg(blocks.alias("_cn")), bucket)
+    counts = F.broadcast(materialize(counts, "bucket-blocks"))
+
+    def dealt(side: DataFrame, row: str, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(row), F.col(f"_{own}n")).cast("int").alias(f"_{own}b")
+        each = F.explode(F.sequence(F.lit(0), F.col(f"_{other}n") - 1)).alias(f"_{other}b")
+        return side.join(counts, bucket).select(*bucket, row, "idxs", "vals", block, each)
+
+    return dealt(queries, "qid", "q", "c"), dealt(candidates, "cid", "c", "q")
+
+
 def approx_knn(
     queries: DataFrame, candidates: DataFrame, k: int, tables: int = 8, bits: int = 10, seed: int = 11,
     decimals: int | None = 9,
@@ -270,23 +290,9 @@ def approx_knn(
     ).select("qid", "_rep")
     qs = _signatures(queries, "qid", tables, bits, seed, size)
     cs = _signatures(candidates, "cid", tables, bits, seed, size)
-    pairs = qs.join(cs, ["table", "bucket"]).select("qid", "cid").distinct()
-    c_map = candidates.select("cid", F.map_from_arrays("idxs", "vals").alias("cm"), "vals")
-    q_vec = queries.select("qid", F.col("idxs").alias("qi"), F.col("vals").alias("qv"))
-    scored = (
-        pairs.join(q_vec, "qid").join(c_map, "cid")
-        .select(
-            "qid", "cid",
-            F.sqrt(F.greatest(
-                _norm2(F.col("qv")) + _norm2(F.col("vals"))
-                - 2 * F.aggregate(
-                    F.zip_with("qi", "qv", lambda i, v: v * F.coalesce(F.col("cm")[i], F.lit(0.0))),
-                    F.lit(0.0), lambda a, x: a + x,
-                ),
-                F.lit(0.0),
-            )).alias("distance"),
-        )
-    )
+    scored = _best_of_blocks(
+        *_bucket_blocks(queries.join(qs, "qid"), candidates.join(cs, "cid")), ["table", "bucket", "_qb", "_cb"], k, "sparse", False, decimals
+    ).dropDuplicates(["qid", "cid"])
     order_d = F.round("distance", decimals) if decimals is not None else F.col("distance")
     w = Window.partitionBy("qid").orderBy(order_d, F.col("cid"))
     ranked = cut_lineage(scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
