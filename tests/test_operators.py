@@ -1,6 +1,7 @@
 """Edge cases of the operators on small tables built in the tests."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from bramble.functions.sequence import hamming
 from bramble.functions.text import tokenize
 from bramble.operators import graph, neighbors, relational, tensor
-from bramble.operators.charmodels import char_codes, encode_lines, one_hot_indices
+from bramble.operators.charmodels import char_codes, encode_lines, one_hot_indices, unroll
 from bramble.operators.nearest import DenseVectors, SparseVectors, nearest
 from bramble.operators.ordering import with_positions
 from bramble.operators.sequence import all_pair_distances, classify_reads
@@ -497,3 +498,19 @@ def test_blocks_are_few_however_many_rows(spark):
     points = spark.range(200_000).select("id", F.array(F.lit(1.0)).alias("vec"))
     # Every block is sent once for each block of the other side.
     assert math.prod(neighbors._block_counts(points, points, "vec", None, None)) <= 8 * spark.sparkContext.defaultParallelism
+
+
+def test_skip_network_keeps_only_the_states_it_reads():
+    rng = np.random.default_rng(8)
+    w = {"W": rng.normal(0, 0.3, (256 + 8, 4)), "b": np.zeros((1, 4))}
+    codes = rng.integers(-1, 256, (500, 2000))
+    tracemalloc.start()
+    got = unroll(codes, w, "skip_rnn")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    states = [np.zeros((500, 4))] * 11
+    x = np.vstack([w["W"][:256], np.zeros((1, 4))])
+    for t in range(2000):
+        states.append(np.tanh(x[codes[:, t]] + states[-1] @ w["W"][256:260] + states[-11] @ w["W"][260:]))
+    assert np.allclose(got, states[-1])
+    assert peak < 2 * codes.nbytes
