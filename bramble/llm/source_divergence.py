@@ -133,28 +133,31 @@ def _shard_counts(lang: pa.Array, source: pa.Array, text: pa.Array) -> pa.Record
     )
 
 
+def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The rows of all batches in parts of about ``SHARD_BYTES`` of text."""
+    held, size = [], 0
+    for batch in batches:
+        # A batch of long texts is more than one shard.
+        rows = max(1, batch.num_rows * SHARD_BYTES // max(SHARD_BYTES, batch.column("text").nbytes))
+        for at in range(0, batch.num_rows, rows):
+            held.append(batch.slice(at, rows))
+            size += held[-1].column("text").nbytes
+            if size >= SHARD_BYTES:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
     """``(lang, source, term, n, docs)`` of ``docs(lang, source, text)``: occurrences and documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            if held:
-                lang, source = (pa.concat_arrays([b.column(c) for b in held]) for c in ("lang", "source"))
-                text = pa.concat_arrays([b.column("text").cast(pa.large_binary()) for b in held])
-                held.clear()
-                if len(text) and (counted := _shard_counts(lang, source, text)):
-                    yield counted
-
-        size = 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.column("text").nbytes
-            if size >= SHARD_BYTES:
-                yield from flush()
-                size = 0
-        yield from flush()
+        for held in shards(batches):
+            lang, source = (pa.concat_arrays([b.column(c) for b in held]) for c in ("lang", "source"))
+            text = pa.concat_arrays([b.column("text").cast(pa.large_binary()) for b in held])
+            if len(text) and (counted := _shard_counts(lang, source, text)):
+                yield counted
 
     found = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, docs long")
     return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))

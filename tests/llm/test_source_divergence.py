@@ -80,3 +80,11 @@ def test_words_do_not_run_across_documents():
     names = pa.array(["x"] * 4)
     got = source_divergence._shard_counts(names, names, text).to_pylist()
     assert sorted((r["term"], r["n"], r["docs"]) for r in got) == [("ab", 2, 2), ("c", 1, 1), ("d", 1, 1)]
+
+
+def test_long_texts_are_counted_in_several_shards():
+    text = ["word " * 200_000] * 100
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 100, "source": ["web"] * 100, "text": text})
+    parts = list(source_divergence.shards(iter([batch])))
+    assert sum(b.num_rows for part in parts for b in part) == 100
+    assert max(sum(b.column("text").nbytes for b in part) for part in parts) < 2 * source_divergence.SHARD_BYTES
