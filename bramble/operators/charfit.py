@@ -71,14 +71,24 @@ def initial_recurrent(n_classes: int, hidden: int, seed: int) -> Weights:
     }
 
 
+def _present(codes: np.ndarray) -> np.ndarray:
+    """Which lines have begun, for the first steps: up to the one from which all have."""
+    begun = codes < ALPHABET
+    return begun[: np.count_nonzero(~begun.all(axis=1)), :, None]
+
+
 def _states(w: Weights, codes: np.ndarray) -> np.ndarray:
     """The state before and after every step; it stays 0 until a line begins."""
     steps, n = codes.shape
-    carried, present = w["W"][ALPHABET:], (codes < ALPHABET)[:, :, None]
+    carried, present = w["W"][ALPHABET:], _present(codes)
     inputs = np.vstack([w["W"][:ALPHABET], np.zeros((1, carried.shape[1]))]) + w["b"]
-    states = np.zeros((steps + 1, n, carried.shape[1]))
+    states = np.concatenate([np.zeros((1, n, carried.shape[1])), inputs[codes]])
     for t in range(steps):
-        states[t + 1] = np.tanh(inputs[codes[t]] + states[t] @ carried) * present[t]
+        state = states[t + 1]
+        state += states[t] @ carried
+        np.tanh(state, out=state)
+        if t < len(present):
+            state *= present[t]
     return states
 
 
@@ -95,9 +105,10 @@ def recurrent_gradient(w: Weights, codes: list[np.ndarray], classes: np.ndarray)
     loss = -np.log(np.maximum(error[np.arange(n), classes], 1e-300)).mean()
     error[np.arange(n), classes] -= 1
     error /= n
-    back, change = error @ w["W2"].T, np.empty_like(states[1:])
+    back, change, present = error @ w["W2"].T, 1 - states[1:] ** 2, _present(padded)
+    change[: len(present)] *= present
     for t in range(steps - 1, -1, -1):
-        change[t] = back * (1 - states[t + 1] ** 2) * (padded[t] < ALPHABET)[:, None]
+        change[t] *= back
         back = change[t] @ carried.T
     flat = change.reshape(steps * n, -1)
     inputs = _sums_by_code(padded.ravel(), flat)

@@ -68,3 +68,8 @@ def test_no_training_lines_leave_the_weights_alone(spark):
     start = charfit.initial_recurrent(2, 3, seed=1)
     none = spark.createDataFrame([], "line_id long, class int, codes array<int>")
     assert charfit.fit_lines(none, start, charfit.recurrent_gradient) == (start, [])
+
+
+def test_only_steps_before_the_shortest_line_are_masked():
+    padded = charfit._padded([np.array([1, 2, 3, 4]), np.array([5, 6]), np.array([7, 8, 9])])
+    assert charfit._present(padded)[:, :, 0].tolist() == [[True, False, False], [True, False, True]]
