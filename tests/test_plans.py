@@ -68,3 +68,7 @@ def test_vocabulary_is_broadcast_into_term_counts(spark, sf0001):
 
 def test_places_of_flowers_are_not_collected_on_the_driver(spark, sf0001):
     assert "Broadcast" not in plan_text(sightings.isolated_flower_records(spark, sf0001))
+
+
+def test_term_counts_are_not_shuffled_again(spark, sf0001):
+    assert "Exchange hashpartitioning" not in plan_text(news.news_term_counts(spark, sf0001))
