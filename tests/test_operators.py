@@ -514,3 +514,14 @@ def test_skip_network_keeps_only_the_states_it_reads():
         states.append(np.tanh(x[codes[:, t]] + states[-1] @ w["W"][256:260] + states[-11] @ w["W"][260:]))
     assert np.allclose(got, states[-1])
     assert peak < 2 * codes.nbytes
+
+
+def test_long_documents_are_shared_out_among_training_blocks(spark):
+    from bramble.operators.logistic import Standardiser, loss_and_gradient, sparse_blocks
+
+    idxs = F.sequence(F.lit(0), F.lit(59_999)).alias("idxs")
+    docs = spark.range(0, 3, 1, 1).select(F.lit(1.0).alias("y"), idxs).withColumn("vals", F.transform("idxs", lambda _: F.lit(1.0)))
+    with sparse_blocks(docs) as blocks:
+        assert blocks.count == 3
+        _, gradient = loss_and_gradient(blocks, np.zeros(60_000), Standardiser(np.zeros(60_000), np.ones(60_000)), 3)
+    assert np.allclose(gradient, -0.5)
