@@ -525,3 +525,13 @@ def test_long_documents_are_shared_out_among_training_blocks(spark):
         assert blocks.count == 3
         _, gradient = loss_and_gradient(blocks, np.zeros(60_000), Standardiser(np.zeros(60_000), np.ones(60_000)), 3)
     assert np.allclose(gradient, -0.5)
+
+
+def test_training_starts_one_task_for_each_core(spark):
+    from bramble.operators.training import TrainingBlocks
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 3 * cores, 1, 3 * cores)
+    with TrainingBlocks.of_batches(rows, lambda batch: batch.column("id").to_numpy()) as blocks:
+        assert blocks.count == 3 * cores and blocks._blocks.getNumPartitions() == cores
+        assert blocks.total(lambda ids, _: [ids.sum()], None) == [sum(range(3 * cores))]
