@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +97,21 @@ def test_topics_are_found_saved_and_used_for_later_texts(spark, tmp_path):
     leading = leading_words(spark, model).collect()
     assert len(leading) == 30 and all(len({r["word"][0] for r in leading if r["topic"] == t}) == 1 for t in range(3))
     assert fit_topics(docs.limit(0), 3) is None
+
+
+def test_all_models_go_through_a_block_together():
+    from bramble.operators.validation import _by_document_and_feature, _sums
+
+    x = np.array([[1.0, 0, 2], [0, 0, 0], [0, 3, 4], [5, 0, 0]])
+    y, fold = np.array([1.0, 0, 0, 1]), np.array([0, 1, 1, 0])
+    idxs = [np.flatnonzero(row).tolist() for row in x]
+    batch = pa.RecordBatch.from_pydict({
+        "idxs": pa.array(idxs, pa.list_(pa.int32())), "vals": pa.array([row[k].tolist() for row, k in zip(x, idxs)], pa.list_(pa.float64())),
+        "y": y, "fold": fold,
+    })
+    v, c, held_out = np.array([[0.1, -0.2], [0.3, 0.4], [-0.5, 0.6]]), np.array([0.1, 0.2]), np.array([0, 1])
+    gradients, totals = _sums(_by_document_and_feature(batch), (held_out, v, c))
+    z, used = x @ v - c, fold[:, None] != held_out
+    r = (1 / (1 + np.exp(-z)) - y[:, None]) * used
+    assert np.allclose(gradients, r.T @ x)
+    assert np.allclose(totals, np.column_stack([r.sum(axis=0), ((np.log1p(np.exp(z)) - y[:, None] * z) * used).sum(axis=0)]))
