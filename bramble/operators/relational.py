@@ -8,6 +8,11 @@ as scalar subqueries.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,22 +75,53 @@ def densest_range(places: DataFrame, coord: str, weight: str, max_points: int =
     return ranges.where(F.col(weight) == best)
 
 
+def _packed(rows: DataFrame, msg: str, first: str, second: str) -> DataFrame:
+    """``(msg, first, second)`` with one row per message and its values as two arrays.
+
+    Every task packs the rows it reads before messages are gathered, so that only a
+    few pieces of a message meet, never its single rows.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).dictionary_encode()
+            row = ids.indices.to_numpy()
+            ends = np.cumsum(np.bincount(row, minlength=len(ids.dictionary)))
+            offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+            order = pa.array(np.argsort(row, kind="stable"))
+            lists = [pa.ListArray.from_arrays(offsets, batch.column(i).take(order)) for i in (1, 2)]
+            yield pa.RecordBatch.from_arrays([ids.dictionary, *lists], names=[msg, first, second])
+
+    types = dict(rows.dtypes)
+    schema = f"`{msg}` {types[msg]}, `{first}` array<{types[first]}>, `{second}` array<{types[second]}>"
+    pieces = rows.where(F.col(msg).isNotNull()).select(msg, first, second).mapInArrow(pack, schema)
+    gathered = pieces.groupBy(msg).agg(F.collect_list(F.struct(first, second)).alias("_p"))
+    return gathered.select(msg, F.flatten(f"_p.{first}").alias(first), F.flatten(f"_p.{second}").alias(second))
+
+
 def decode(message: DataFrame, cipher: DataFrame, msg: str = "doc_id") -> DataFrame:
     """Replace each code by its letter and join the letters in ``seq`` order.
 
     ``message(msg, seq, value)``, ``cipher(msg, letter, value)``: every message
-    has its own cipher. Letters are kept exactly (spaces and commas included).
-    Each side is gathered into one row per message (the codes in ``seq``
-    order, the cipher as a map), so the join is one row per message rather
-    than one per character.
+    has its own cipher. Letters are kept exactly (spaces and commas included);
+    a code that the cipher lacks gives no letter. Each side is gathered into one
+    row per message, so the join is one row per message rather than one per
+    character.
     """
-    codes = message.groupBy(msg).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("seq", "value"))), lambda x: x["value"]).alias("_codes")
-    )
-    keys = cipher.groupBy(msg).agg(F.map_from_entries(F.collect_list(F.struct("value", "letter"))).alias("_key"))
-    return codes.join(keys, msg).select(
-        msg, F.array_join(F.transform("_codes", lambda v: F.col("_key")[v]), "").alias("decoded")
-    )
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            texts = []
+            for seq, codes, values, letters in zip(frame["seq"], frame["value"], frame["_key"], frame["letter"]):
+                key = {value: letter or "" for value, letter in zip(values.tolist(), letters)}
+                if len(key) < len(values):
+                    raise ValueError("a cipher has two letters for one code")
+                texts.append("".join([key.get(code, "") for code in codes[np.lexsort((codes, seq))].tolist()]))
+            yield pd.DataFrame({msg: frame[msg], "decoded": texts})
+
+    keys = _packed(cipher, msg, "letter", "value").withColumnRenamed("value", "_key")
+    both = _packed(message, msg, "seq", "value").join(keys, msg)
+    return both.mapInPandas(read, f"`{msg}` {dict(message.dtypes)[msg]}, decoded string")
 
 
 def key_duplicates(df: DataFrame, key: str, check: str) -> DataFrame:

@@ -535,3 +535,16 @@ def test_training_starts_one_task_for_each_core(spark):
     with TrainingBlocks.of_batches(rows, lambda batch: batch.column("id").to_numpy()) as blocks:
         assert blocks.count == 3 * cores and blocks._blocks.getNumPartitions() == cores
         assert blocks.total(lambda ids, _: [ids.sum()], None) == [sum(range(3 * cores))]
+
+
+def test_messages_are_packed_before_they_are_gathered(spark):
+    rows = [(m, seq, seq * 7 % 5) for m in ("a", "b") for seq in range(1, 4001)]
+    message = spark.createDataFrame(rows, "doc_id string, seq int, value int").repartition(7, "seq")
+    # No letter for code 4.
+    key = {"a": "x, é", "b": "12 3"}
+    cipher = spark.createDataFrame([(m, c, i) for m in key for i, c in enumerate(key[m])], "doc_id string, letter string, value int")
+    out = relational.decode(message, cipher)
+    expected = {m: "".join(key[m][v] for n, _, v in rows if n == m and v < 4) for m in key}
+    assert {r["doc_id"]: r["decoded"] for r in out.collect()} == expected
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan
