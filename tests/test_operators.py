@@ -548,3 +548,22 @@ def test_messages_are_packed_before_they_are_gathered(spark):
     assert {r["doc_id"]: r["decoded"] for r in out.collect()} == expected
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan
+
+
+def test_short_vectors_are_measured_for_all_queries_at_once():
+    rng = np.random.default_rng(5)
+    table = np.zeros((3140, 2000))
+    for row in table:
+        row[rng.choice(2000, 30, replace=False)] = rng.random(30)
+    table /= np.linalg.norm(table, axis=1)[:, None]
+    table[100:140] *= 0.01  # near to every query
+    sides = table[:100], table[100:]
+    vectors, pairs = SparseVectors(*(([np.flatnonzero(x) for x in side], [x[x != 0] for x in side]) for side in sides)), []
+    measure = vectors.distances
+    vectors.distances = lambda rows, columns: (pairs.append(len(rows)), measure(rows, columns))[1]
+    _, column, distance = nearest(vectors, np.arange(100), np.arange(3040), 10, 9, False)
+    far = np.sqrt(2 * (1 - sides[0] @ sides[1].T) + (sides[1] ** 2).sum(axis=1) - 1)
+    best = np.argsort(np.round(far, 9), axis=1, kind="stable")[:, :10]
+    assert (column.reshape(100, 10) == best).all()
+    assert distance.reshape(100, 10) == pytest.approx(np.take_along_axis(far, best, axis=1), abs=1e-9)
+    assert sum(pairs) < 2000
